@@ -153,3 +153,16 @@ def approx_column_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_hosts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_distinct_hosts(prepared(spark, data_dir))
+
+
+def load_all_requests(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from staysight.sources.schemas import REQUEST_TABLES
+    from staysight.sources.tables import load_requests
+
+    return {t: load_requests(spark, data_dir, t) for t in REQUEST_TABLES}
+
+
+def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.operators.validate import validate_score_requests
+
+    return validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
