@@ -8,6 +8,7 @@ in :mod:`staysight.operators` and :mod:`staysight.plans.pipelines`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staysight.operators import current as cur
 from staysight.operators import history, listing_columns, profiles, reports
@@ -166,3 +167,184 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     from staysight.operators.validate import validate_score_requests
 
     return validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Short hash of the listings table's path, size and modification time.
+
+    Stored models and quarantine tables are kept per fingerprint, so new data
+    never reuses a model fitted on old data.
+    """
+    import hashlib
+
+    from staysight.sources.tables import table_path
+
+    path = table_path(data_dir, "listings")
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    mtime = fs.getFileStatus(p).getModificationTime()
+    text = f"{path}|{summary.getLength()}|{mtime}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    from staysight.session import shared_work_dir
+
+    return f"{shared_work_dir(spark)}/staysight/models/{input_fingerprint(spark, data_dir)}"
+
+
+def quarantine_dir(spark: SparkSession, data_dir: str) -> str:
+    from staysight.session import shared_work_dir
+
+    return f"{shared_work_dir(spark)}/staysight/quarantine/{input_fingerprint(spark, data_dir)}"
+
+
+def fitted_model(spark: SparkSession, data_dir: str, name: str, current: DataFrame | None = None):
+    """The named model for this input: loaded from the store, or fitted once and stored."""
+    from staysight.plans.pipelines import fit_or_load
+
+    current = prepared(spark, data_dir) if current is None else current
+    current = current.persist()
+    try:
+        return fit_or_load(name, current, model_store(spark, data_dir))
+    finally:
+        current.unpersist()
+
+
+def accepted_for(spark: SparkSession, data_dir: str, table: str, current: DataFrame) -> DataFrame:
+    """Accepted requests of ``table`` with defaults applied; rejected ones go to the quarantine."""
+    from staysight.operators import validate as v
+    from staysight.sources.tables import load_requests
+
+    checked = v.validate_requests(load_requests(spark, data_dir, table), table, v.category_lists(current))
+    v.write_quarantine(v.rejected_requests(checked, table), f"{quarantine_dir(spark, data_dir)}/{table}")
+    return v.accepted_requests(checked)
+
+
+def _predict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from staysight.plans.pipelines import REQUEST_TABLE_OF
+
+    current = prepared(spark, data_dir)
+    model = fitted_model(spark, data_dir, name, current)
+    return model.score(accepted_for(spark, data_dir, REQUEST_TABLE_OF[name], current))
+
+
+def predict_property_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "property_type")
+
+
+def predict_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "price")
+
+
+def predict_superhost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "superhost")
+
+
+def predict_booking_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "booking_rate")
+
+
+def predict_verification_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "verification")
+
+
+def predict_response_time_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "response_time")
+
+
+def predict_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predict(spark, data_dir, "availability")
+
+
+def forecast_new_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.models.forecast import forecast_new_listings
+
+    return forecast_new_listings(listing_columns.yearly_new_listings(prepared(spark, data_dir)))
+
+
+def scaled_booking_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.pipelines import BookingRateModel, NumericPrep, split
+
+    current = prepared(spark, data_dir)
+    model = BookingRateModel()
+    model.prep = NumericPrep(model.features).fit(split(current)[0])
+    return model.scaled(current, ["id"])
+
+
+def assemble_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.pipelines import NumericPrep, PriceModel, split
+    from staysight.models.prep import sorted_labels
+
+    current = PriceModel.with_flags(prepared(spark, data_dir))
+    train, _ = split(current.where("price IS NOT NULL"))
+    model = PriceModel()
+    model.prep = NumericPrep(model.numeric).fit(train, scale=False)
+    model.room_types = sorted_labels(train, "room_type")
+    model.neighbourhoods = sorted_labels(train, "neighbourhood_cleansed")
+    return current.select("id", model.feature_array().alias("features"))
+
+
+def booking_rate_holdout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.pipelines import BookingRateModel
+
+    current = prepared(spark, data_dir)
+    return BookingRateModel().fit(current).holdout_predictions(current)
+
+
+def approx_nearest_booking_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.models.neighbours import cell_knn_regress
+    from staysight.plans.pipelines import BookingRateModel
+
+    current = prepared(spark, data_dir)
+    model = BookingRateModel().fit(current)
+    reqs = model.scaled(accepted_for(spark, data_dir, "booking_rate_requests", current), ["request_id"])
+    preds = cell_knn_regress(model.training, reqs, model.features, "booking_rate", k=model.k)
+    return preds.select("request_id", F.col("prediction").alias("predicted_booking_rate"))
+
+
+def soft_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout listings with the property-type ensemble's voted type and its mean probability."""
+    from staysight.plans.pipelines import split
+
+    current = prepared(spark, data_dir)
+    model = fitted_model(spark, data_dir, "property_type", current)
+    _, holdout = split(current.where("property_type IS NOT NULL"))
+    return model.predict(holdout).select("id", "property_type", "predicted_property_type", "confidence")
+
+
+def model_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.pipelines import MODELS
+
+    current = prepared(spark, data_dir).persist()
+    rows = []
+    for name in MODELS:
+        q = fitted_model(spark, data_dir, name, current).quality(current)
+        rows += q if isinstance(q, list) else [q]
+    current.unpersist()
+    order = [
+        "property_type", "price", "superhost", "booking_rate", "verification_reviews",
+        "verification_occupancy", "response_availability", "response_reviews", "availability",
+    ]
+    rows.sort(key=lambda r: order.index(r["model"]))
+    return spark.createDataFrame(
+        [(r["model"], r["metric"], float(r["value"]), float(r["baseline"]), int(r["holdout_rows"])) for r in rows],
+        "model string, metric string, value double, baseline double, holdout_rows bigint",
+    )
+
+
+def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or reuse) every model for this input and list where each is stored."""
+    from staysight.plans.pipelines import MODELS
+
+    current = prepared(spark, data_dir).persist()
+    store = model_store(spark, data_dir)
+    for name in MODELS:
+        fitted_model(spark, data_dir, name, current)
+    current.unpersist()
+    return spark.createDataFrame([(n, f"{store}/{n}") for n in MODELS], "model string, path string")
