@@ -695,3 +695,70 @@ def fit_or_load(name: str, current: DataFrame, store: str | None):
         model.save(path)
         return model
     return cls().fit(current)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+
+def _booking_rate_sql_parts() -> tuple[str, str]:
+    """CTEs giving ``z`` (standardised features of every current listing) and ``st`` (statistics)."""
+    from staysight.operators.current import CURRENT_LISTINGS_SQL
+
+    feats = BookingRateModel.features
+    hold = "CAST(concat('0x', substr(md5(concat('42:', CAST(id AS VARCHAR))), 1, 8)) AS BIGINT) < 858993459"
+    med = ", ".join(f"COALESCE(median(CAST({f} AS DOUBLE)), 0) AS m_{f}" for f in feats)
+    imp = ", ".join(f"COALESCE(CAST({f} AS DOUBLE), m_{f}) AS {f}" for f in feats)
+    stats = ", ".join(f"avg({f}) AS mu_{f}, stddev_pop({f}) AS sd_{f}" for f in feats)
+    z = ", ".join(
+        f"({f} - mu_{f}) / CASE WHEN sd_{f} IS NULL OR sd_{f} = 0 THEN 1 ELSE sd_{f} END AS {f}" for f in feats
+    )
+    ctes = (
+        f"WITH current AS ({CURRENT_LISTINGS_SQL}), "
+        f"c AS (SELECT *, {hold} AS h FROM current), "
+        f"med AS (SELECT {med} FROM c WHERE NOT h), "
+        f"imp AS (SELECT c.id, c.h, c.booking_rate, {imp} FROM c, med), "
+        f"st AS (SELECT {stats} FROM imp WHERE NOT h), "
+        f"z AS (SELECT id, h, booking_rate, {z} FROM imp, st)"
+    )
+    distance = " + ".join(f"(q.{f} - t.{f}) * (q.{f} - t.{f})" for f in feats)
+    return ctes, distance
+
+
+def _build_booking_rate_sql() -> tuple[str, str, str]:
+    from staysight.operators.validate import DEFAULTS, FLAG_INPUTS, _validation_sql
+
+    feats = BookingRateModel.features
+    ctes, distance = _booking_rate_sql_parts()
+    scaled = f"{ctes} SELECT id, {', '.join(feats)} FROM z"
+    holdout = (
+        f"{ctes}, pairs AS (SELECT q.id AS qid, t.id AS tid, t.booking_rate AS rate, {distance} AS d "
+        "FROM z q JOIN z t ON q.h AND NOT t.h), "
+        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rn FROM pairs) "
+        "SELECT z.id, z.booking_rate, avg(rate) AS predicted_booking_rate FROM ranked JOIN z ON z.id = qid "
+        "WHERE rn <= 5 GROUP BY z.id, z.booking_rate"
+    )
+
+    def filled(f):
+        if f in DEFAULTS:
+            return f"COALESCE(CAST({f} AS DOUBLE), {DEFAULTS[f]})"
+        if f in FLAG_INPUTS:
+            return f"COALESCE(CAST({f} AS DOUBLE), 0)"
+        return f"CAST({f} AS DOUBLE)"
+
+    req_z = ", ".join(
+        f"({filled(f)} - mu_{f}) / CASE WHEN sd_{f} IS NULL OR sd_{f} = 0 THEN 1 ELSE sd_{f} END AS {f}" for f in feats
+    )
+    requests = (
+        f"{ctes}, verdicts AS ({_validation_sql('booking_rate_requests')}), "
+        "r AS (SELECT DISTINCT * FROM booking_rate_requests), "
+        f"q AS (SELECT r.request_id, {req_z} FROM r JOIN verdicts v ON r.request_id = v.request_id AND v.accepted, st), "
+        f"pairs AS (SELECT q.request_id AS qid, t.id AS tid, t.booking_rate AS rate, {distance} AS d "
+        "FROM q JOIN z t ON NOT t.h), "
+        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rn FROM pairs) "
+        "SELECT qid AS request_id, avg(rate) AS predicted_booking_rate FROM ranked WHERE rn <= 5 GROUP BY qid"
+    )
+    return scaled, holdout, requests
+
+
+# Reference SQL (DuckDB): standardised neighbour features, holdout and request predictions.
+SCALED_BOOKING_FEATURES_SQL, BOOKING_RATE_HOLDOUT_PREDICTIONS_SQL, PREDICT_BOOKING_RATE_SQL = _build_booking_rate_sql()

@@ -84,3 +84,34 @@ def assert_same_rows(spark_rows, duck: list[tuple], ordered: bool = False, tol:
                 assert abs(u - v) <= tol * max(1.0, abs(v)), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+# A plain listing row; tests override the columns they care about. Values are
+# made up for the tests.
+BASE_LISTING = {
+    "id": 1, "scrape_id": 20240101000000, "last_scraped": "2024-01-01", "ingested_at": None,
+    "name": "Test flat", "host_id": 10, "host_since": "2019-03-01", "host_response_time": "within an hour",
+    "host_is_superhost": "f", "host_identity_verified": "t", "neighbourhood_cleansed": "a",
+    "latitude": 1.0, "longitude": 2.0, "property_type": "Entire home", "room_type": "Entire home/apt",
+    "accommodates": 2, "bathrooms": 1.0, "bedrooms": 1.0, "beds": 1.0, "amenities": '["Wifi"]',
+    "price": 100.0, "availability_30": 10, "availability_365": 100, "number_of_reviews": 10,
+    "review_scores_rating": 4.5, "review_scores_accuracy": 4.5, "review_scores_cleanliness": 4.5,
+    "review_scores_checkin": 4.5, "review_scores_communication": 4.5, "review_scores_location": 4.5,
+    "review_scores_value": 4.5, "instant_bookable": "f",
+}
+
+
+def listings_df(spark, rows: list[dict]):
+    """Raw listing rows with the declared schema, from partial dicts."""
+    import datetime
+
+    from staysight.sources.schemas import LISTINGS_SCHEMA
+
+    out = []
+    for i, r in enumerate(rows):
+        full = dict(BASE_LISTING)
+        full["id"] = i + 1
+        full["ingested_at"] = datetime.datetime(2024, 1, 2)
+        full.update(r)
+        out.append(tuple(full[f.name] for f in LISTINGS_SCHEMA.fields))
+    return spark.createDataFrame(out, LISTINGS_SCHEMA)
