@@ -195,13 +195,13 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
 def model_store(spark: SparkSession, data_dir: str) -> str:
     from staysight.session import shared_work_dir
 
-    return f"{shared_work_dir(spark)}/staysight/models/{input_fingerprint(spark, data_dir)}"
+    return f"{shared_work_dir(spark)}/staysight/{input_fingerprint(spark, data_dir)}/models"
 
 
 def quarantine_dir(spark: SparkSession, data_dir: str) -> str:
     from staysight.session import shared_work_dir
 
-    return f"{shared_work_dir(spark)}/staysight/quarantine/{input_fingerprint(spark, data_dir)}"
+    return f"{shared_work_dir(spark)}/staysight/{input_fingerprint(spark, data_dir)}/quarantine"
 
 
 def fitted_model(spark: SparkSession, data_dir: str, name: str, current: DataFrame | None = None):
@@ -348,3 +348,50 @@ def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted_model(spark, data_dir, name, current)
     current.unpersist()
     return spark.createDataFrame([(n, f"{store}/{n}") for n in MODELS], "model string, path string")
+
+
+# ------------------------------------------------------- stored outputs
+
+
+def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    from staysight.session import shared_work_dir
+
+    return "/".join([shared_work_dir(spark), "staysight", input_fingerprint(spark, data_dir), *parts])
+
+
+def publish_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare current listings, publish them as a new complete version, and read that back."""
+    from staysight.sources.publish import publish_table, read_published
+
+    root = work_dir(spark, data_dir, "published", "listings")
+    publish_table(prepared(spark, data_dir), root)
+    return read_published(spark, root)
+
+
+def quarantine_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw rows breaking a format rule, with reasons, to the quarantine table."""
+    path = work_dir(spark, data_dir, "quarantine", "listings")
+    cur.quarantine_bad_listings(load_listings(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_listing_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.snapshots import upsert_scrapes
+
+    return upsert_scrapes(spark, load_listings(spark, data_dir), work_dir(spark, data_dir, "snapshots"))
+
+
+def query_listings_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example of caller SQL with a bound value: property types in a neighbourhood with an apostrophe."""
+    from staysight.plans.sql_access import PROPERTY_TYPES_IN_NEIGHBOURHOOD, query_listings
+
+    return query_listings(
+        spark, prepared(spark, data_dir), PROPERTY_TYPES_IN_NEIGHBOURHOOD, {"neighbourhood": "Miller's Wharf"}
+    )
+
+
+def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.plans.refresh import refresh_dashboard
+
+    out = work_dir(spark, data_dir, "dashboard")
+    return refresh_dashboard(spark, load_listings(spark, data_dir), load_all_requests(spark, data_dir), out)
