@@ -2,7 +2,8 @@
 
 Exact search. Requests are split into blocks of bounded size; each block is
 broadcast and every training partition computes, with NumPy, its own k best
-candidates per request (distance, then smaller key). Only those candidates
+candidates per request (squared distance rounded to 10 decimals, then
+smaller key). Only those candidates
 leave the task, so the shuffle is at most k rows per request per partition;
 a per-request window then keeps the global k best. Work is requests x
 training rows, so very large request tables should use the cell variant.
@@ -26,19 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_BLOCK_ROWS = 50_000
+DISTANCE_DECIMALS = 10
 
 
-def _local_candidates(block: pd.DataFrame, feature_cols: list[str], k: int, chunk: int = 1024):
-    """mapInPandas function: per request of ``block``, this partition's best points covering k rows."""
+def _local_candidates(block: pd.DataFrame, feature_cols: list[str], k: int, chunk: int = 4096, tile: int = 256):
+    """mapInPandas function: per request of ``block``, this partition's best points covering k rows.
+
+    Requests are processed in tiles of ``tile`` rows against chunks of
+    ``chunk`` points, so every intermediate array stays cache-sized; each
+    tile keeps its running best entries.
+    """
     q_ids = block["request_id"].to_numpy(np.int64)
-    q = block[feature_cols].to_numpy(dtype=float)
+    q_all = block[feature_cols].to_numpy(dtype=float)
 
     def run(batches):
         nq = len(q_ids)
-        best_d = np.full((nq, 0), np.inf)
-        best_key = np.zeros((nq, 0), dtype=np.int64)
-        best_w = np.zeros((nq, 0))
-        best_s = np.zeros((nq, 0))
+        tiles = [(j, min(j + tile, nq)) for j in range(0, nq, tile)]
+        best = {
+            t: (np.full((t[1] - t[0], 0), np.inf), np.zeros((t[1] - t[0], 0), dtype=np.int64),
+                np.zeros((t[1] - t[0], 0)), np.zeros((t[1] - t[0], 0)))
+            for t in tiles
+        }
         for pdf in batches:
             if not len(pdf) or not nq:
                 continue
@@ -48,41 +57,83 @@ def _local_candidates(block: pd.DataFrame, feature_cols: list[str], k: int, chun
             s = pdf["_sum"].to_numpy(dtype=float)
             for start in range(0, len(x), chunk):
                 xs = x[start : start + chunk]
-                d = np.zeros((nq, len(xs)))
-                for j in range(0, nq, chunk):
-                    diff = q[j : j + chunk, None, :] - xs[None, :, :]
-                    d[j : j + chunk] = np.einsum("ijk,ijk->ij", diff, diff)
-                all_d = np.concatenate([best_d, d], axis=1)
-                all_key = np.concatenate([best_key, np.broadcast_to(keys[start : start + chunk], d.shape)], axis=1)
-                all_w = np.concatenate([best_w, np.broadcast_to(w[start : start + chunk], d.shape)], axis=1)
-                all_s = np.concatenate([best_s, np.broadcast_to(s[start : start + chunk], d.shape)], axis=1)
-                order = np.lexsort((all_key, all_d), axis=1)
-                all_d = np.take_along_axis(all_d, order, axis=1)
-                all_key = np.take_along_axis(all_key, order, axis=1)
-                all_w = np.take_along_axis(all_w, order, axis=1)
-                all_s = np.take_along_axis(all_s, order, axis=1)
-                before = np.cumsum(all_w, axis=1) - all_w
-                keep = int(max(1, (before < k).sum(axis=1).max()))
-                best_d, best_key = all_d[:, :keep], all_key[:, :keep]
-                best_w, best_s = all_w[:, :keep], all_s[:, :keep]
-        if best_d.shape[1] == 0:
-            return
-        before = np.cumsum(best_w, axis=1) - best_w
-        mask = (before < k) & np.isfinite(best_d)
-        r, c = np.nonzero(mask)
-        yield pd.DataFrame(
-            {
-                "request_id": q_ids[r],
-                "distance": best_d[r, c],
-                "_key": best_key[r, c],
-                "_weight": best_w[r, c],
-                "_sum": best_s[r, c],
-            }
-        )
+                ck, cw, cs = keys[start : start + chunk], w[start : start + chunk], s[start : start + chunk]
+                for t in tiles:
+                    q = q_all[t[0] : t[1]]
+                    d = np.zeros((len(q), len(xs)))
+                    for f in range(q.shape[1]):
+                        diff = q[:, f, None] - xs[None, :, f]
+                        diff *= diff
+                        d += diff
+                    cols = _near_columns(d, k)
+                    bd, bk, bw, bs = best[t]
+                    best[t] = _keep_best(
+                        np.concatenate([bd, np.take_along_axis(d, cols, axis=1)], axis=1),
+                        np.concatenate([bk, ck[cols]], axis=1),
+                        np.concatenate([bw, cw[cols]], axis=1),
+                        np.concatenate([bs, cs[cols]], axis=1),
+                        k,
+                    )
+        frames = []
+        for t in tiles:
+            bd, bk, bw, bs = best[t]
+            if bd.shape[1] == 0:
+                continue
+            before = np.cumsum(bw, axis=1) - bw
+            r, c = np.nonzero((before < k) & np.isfinite(bd))
+            frames.append(
+                pd.DataFrame(
+                    {"request_id": q_ids[t[0] : t[1]][r], "distance": bd[r, c], "_key": bk[r, c],
+                     "_weight": bw[r, c], "_sum": bs[r, c]}
+                )
+            )
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
 
     return run
 
 
+def _near_columns(d: np.ndarray, k: int) -> np.ndarray:
+    """Column indices, per row, of the k smallest distances and anything tied with the k-th."""
+    kk = min(k, d.shape[1])
+    kth = np.partition(d, kk - 1, axis=1)[:, kk - 1 : kk]
+    inside = d <= kth + 10.0 ** -DISTANCE_DECIMALS
+    width = int(inside.sum(axis=1).max())
+    if width >= d.shape[1]:
+        return np.broadcast_to(np.arange(d.shape[1]), d.shape)
+    return np.argpartition(np.where(inside, d, np.inf), width - 1, axis=1)[:, :width]
+
+
+def _keep_best(all_d, all_key, all_w, all_s, k):
+    """Per row, the entries ordered by (distance, key) that are needed to cover k rows.
+
+    Every entry stands for at least one row, so the k smallest distances
+    always suffice; ``np.partition`` finds the k-th distance in linear time
+    and only entries at or near it are rounded and sorted.
+    """
+    kk = min(k, all_d.shape[1])
+    kth = np.partition(all_d, kk - 1, axis=1)[:, kk - 1 : kk]
+    # Distances equal to 10 decimals are ties (then the smaller key wins), so
+    # ulp-level rounding differences cannot reorder equidistant rows; keep
+    # every entry that could round to the k-th distance.
+    inside = all_d <= kth + 10.0 ** -DISTANCE_DECIMALS
+    width = int(inside.sum(axis=1).max())
+    masked = np.where(inside, all_d, np.inf)
+    cols = np.argpartition(masked, width - 1, axis=1)[:, :width] if width < all_d.shape[1] else None
+    if cols is not None:
+        all_d, all_key = np.take_along_axis(all_d, cols, 1), np.take_along_axis(all_key, cols, 1)
+        all_w, all_s = np.take_along_axis(all_w, cols, 1), np.take_along_axis(all_s, cols, 1)
+    all_d = np.round(all_d, DISTANCE_DECIMALS)
+    order = np.lexsort((all_key, all_d), axis=1)
+    all_d = np.take_along_axis(all_d, order, axis=1)
+    all_key = np.take_along_axis(all_key, order, axis=1)
+    all_w = np.take_along_axis(all_w, order, axis=1)
+    all_s = np.take_along_axis(all_s, order, axis=1)
+    before = np.cumsum(all_w, axis=1) - all_w
+    keep = int(max(1, (before < k).sum(axis=1).max()))
+    return all_d[:, :keep], all_key[:, :keep], all_w[:, :keep], all_s[:, :keep]
+
+
 _CANDIDATE_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -100,7 +151,11 @@ def _weighted_knn_mean(
     """Mean target over the k nearest rows, where each point stands for ``_weight`` rows summing to ``_sum``."""
     spark = requests.sparkSession
     points = points.select("_key", "_weight", "_sum", *feature_cols)
+    # The pass costs requests x points, far more than the bytes suggest, so
+    # spread the points over at least every core of the cluster.
+    points = points.repartition(max(2, spark.sparkContext.defaultParallelism))
     reqs = requests.select(F.col("request_id").cast("long"), *[F.col(c).cast("double") for c in feature_cols])
+    reqs = reqs.persist()
     n = reqs.count()
     blocks = max(1, math.ceil(n / block_rows))
     parts = []
@@ -110,6 +165,7 @@ def _weighted_knn_mean(
         if pdf.empty:
             continue
         parts.append(points.mapInPandas(_local_candidates(pdf, feature_cols, k), _CANDIDATE_SCHEMA))
+    reqs.unpersist()
     if not parts:
         return spark.createDataFrame([], "request_id long, prediction double")
     cands = parts[0]

@@ -3,8 +3,8 @@
 A listing is seen once per scrape, rows can land late and about one in a
 hundred is delivered twice. The current state of a listing is its row with
 the greatest ``scrape_id``. That is one hash aggregation keyed by ``id``
-(``max_by``), which pre-aggregates map-side and never sorts; landing order
-does not matter and exact copies collapse by construction.
+(see :func:`latest_per_id`); landing order does not matter and exact copies
+collapse by construction.
 """
 
 from __future__ import annotations
@@ -38,15 +38,16 @@ PREPARED_COLUMNS = [
 def latest_per_id(raw: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows equal in (key, version) are exact copies, so which copy wins does not
-    matter. The aggregation is partial per partition, then final per key.
+    The newest version per key is a fixed-width hash aggregation over two
+    columns; a shuffle-hash semi join keeps the raw rows of that version, and
+    de-duplication on (key, version) collapses exact copies (rows equal in
+    key and version are equal throughout). The de-duplication reuses the
+    join's hash partitioning, so the raw rows are shuffled once, and since
+    it keeps the other columns with ``first``, Catalyst drops every column a
+    caller does not use before the file scan.
     """
-    others = [c for c in raw.columns if c != key]
-    return (
-        raw.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    newest = raw.groupBy(key).agg(F.max(version).alias(version))
+    return raw.join(newest.hint("shuffle_hash"), [key, version], "left_semi").dropDuplicates([key, version])
 
 
 def current_listings(raw: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
     return (
         raw.select("id", "scrape_id", reasons.alias("reasons"))
         .where(F.size("reasons") > 0)
-        .dropDuplicates(["id", "scrape_id"])
+        .distinct()
     )
 
 

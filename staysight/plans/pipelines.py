@@ -394,9 +394,13 @@ class BookingRateModel:
         return df.select(*keep, *[c.alias(n) for c, n in zip(self.prep.scaled(), self.features)])
 
     def fit(self, current: DataFrame) -> "BookingRateModel":
+        """The model is the standardised training rows; they stay cached for scoring."""
         train, _ = split(current)
+        train = train.select("id", "booking_rate", *self.features).persist()
         self.prep = NumericPrep(self.features).fit(train)
-        self.training = self.scaled(train, ["id", "booking_rate"])
+        self.training = self.scaled(train, ["id", "booking_rate"]).persist()
+        self.training.count()
+        train.unpersist()
         return self
 
     def predict(self, requests: DataFrame, key: str = "request_id") -> DataFrame:
@@ -733,7 +737,7 @@ def _build_booking_rate_sql() -> tuple[str, str, str]:
     holdout = (
         f"{ctes}, pairs AS (SELECT q.id AS qid, t.id AS tid, t.booking_rate AS rate, {distance} AS d "
         "FROM z q JOIN z t ON q.h AND NOT t.h), "
-        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rn FROM pairs) "
+        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY round(d, 10), tid) AS rn FROM pairs) "
         "SELECT z.id, z.booking_rate, avg(rate) AS predicted_booking_rate FROM ranked JOIN z ON z.id = qid "
         "WHERE rn <= 5 GROUP BY z.id, z.booking_rate"
     )
@@ -754,7 +758,7 @@ def _build_booking_rate_sql() -> tuple[str, str, str]:
         f"q AS (SELECT r.request_id, {req_z} FROM r JOIN verdicts v ON r.request_id = v.request_id AND v.accepted, st), "
         f"pairs AS (SELECT q.request_id AS qid, t.id AS tid, t.booking_rate AS rate, {distance} AS d "
         "FROM q JOIN z t ON NOT t.h), "
-        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rn FROM pairs) "
+        "ranked AS (SELECT qid, rate, row_number() OVER (PARTITION BY qid ORDER BY round(d, 10), tid) AS rn FROM pairs) "
         "SELECT qid AS request_id, avg(rate) AS predicted_booking_rate FROM ranked WHERE rn <= 5 GROUP BY qid"
     )
     return scaled, holdout, requests
