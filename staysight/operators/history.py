@@ -1,6 +1,6 @@
-"""Change over scrapes: price moves per listing and churn per scrape.
+"""Change over scrapes: price moves, churn, demand per price band and a price index.
 
-Both read every raw row (not only current listings). Rows are hash
+These read every raw row (not only current listings). Rows are hash
 partitioned by listing id once; dropping exact copies and the per-listing
 window then reuse that partitioning, so there is a single shuffle of the raw
 table. A listing has at most one row per scrape, so each window partition is
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staysight.functions.columns import booked_nights, null_tokens, price_band
+
 
 def _distinct_rows_by_id(raw: DataFrame, *cols: str) -> DataFrame:
     return raw.select("id", "scrape_id", *cols).repartition("id").dropDuplicates(["id", "scrape_id"])
@@ -135,3 +137,72 @@ SELECT s.scrape_id,
       AND d.ingested_at >= strptime(CAST(s.next_scrape AS VARCHAR), '%Y%m%d%H%M%S')) END AS late_rows
 FROM s ORDER BY s.scrape_id
 """
+
+
+def price_band_occupancy_trend(raw: DataFrame) -> DataFrame:
+    """Per scrape and price band: listings and average booked nights in the next 30 days.
+
+    Shows how 30-day demand moves between scrapes for each band of the price
+    report. Exact copies count once; the aggregation is keyed by the small
+    (scrape, band) set and pre-aggregated on every partition.
+    """
+    rows = raw.select("id", "scrape_id", "price", "availability_30").dropDuplicates(["id", "scrape_id"])
+    return (
+        rows.groupBy("scrape_id", price_band("price").alias("price_range"))
+        .agg(F.count(F.lit(1)).alias("listings"), F.avg(booked_nights()).alias("avg_booked_nights_30"))
+        .orderBy("scrape_id", "price_range")
+    )
+
+
+def neighbourhood_price_index(raw: DataFrame) -> DataFrame:
+    """Exact median price per neighbourhood and scrape, relative to the neighbourhood's first priced scrape.
+
+    The medians are one grouped aggregation over distinct rows; the ratio to
+    the first scrape is a window over the aggregated (neighbourhood, scrape)
+    rows only, a handful per neighbourhood.
+    """
+    rows = raw.select(
+        "id", "scrape_id", null_tokens("neighbourhood_cleansed").alias("neighbourhood_cleansed"), "price"
+    ).dropDuplicates(["id", "scrape_id"])
+    medians = (
+        rows.where(F.col("price").isNotNull())
+        .groupBy("neighbourhood_cleansed", "scrape_id")
+        .agg(F.count(F.lit(1)).alias("priced_listings"), F.median("price").cast("double").alias("median_price"))
+    )
+    w = Window.partitionBy("neighbourhood_cleansed").orderBy("scrape_id")
+    base = F.first("median_price").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return medians.select(
+        "neighbourhood_cleansed",
+        "scrape_id",
+        "priced_listings",
+        "median_price",
+        (F.col("median_price") / base).alias("price_index"),
+    )
+
+
+# Reference SQL (DuckDB) for the demand trend per price band.
+PRICE_BAND_OCCUPANCY_TREND_SQL = """
+WITH d AS (SELECT DISTINCT id, scrape_id, price, availability_30 FROM listings)
+SELECT scrape_id, CASE WHEN price < 50 THEN '0-50' WHEN price BETWEEN 50 AND 100 THEN '50-100'
+    WHEN price BETWEEN 101 AND 150 THEN '101-150' WHEN price BETWEEN 151 AND 200 THEN '151-200'
+    ELSE '200+' END AS price_range,
+  count(*) AS listings, avg(30 - availability_30) AS avg_booked_nights_30
+FROM d GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+# Reference SQL (DuckDB) for the neighbourhood price index.
+NEIGHBOURHOOD_PRICE_INDEX_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, scrape_id,
+    CASE WHEN neighbourhood_cleansed IN ('', 'N/A', 'NA', 'NaN', 'null') THEN NULL ELSE neighbourhood_cleansed END AS neighbourhood_cleansed,
+    price
+  FROM listings
+), m AS (
+  SELECT neighbourhood_cleansed, scrape_id, count(*) AS priced_listings, CAST(median(price) AS DOUBLE) AS median_price
+  FROM d WHERE price IS NOT NULL GROUP BY 1, 2
+)
+SELECT neighbourhood_cleansed, scrape_id, priced_listings, median_price,
+  median_price / first_value(median_price) OVER (PARTITION BY neighbourhood_cleansed ORDER BY scrape_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS price_index
+FROM m
+"""

@@ -395,3 +395,11 @@ def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = work_dir(spark, data_dir, "dashboard")
     return refresh_dashboard(spark, load_listings(spark, data_dir), load_all_requests(spark, data_dir), out)
+
+
+def price_band_occupancy_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_band_occupancy_trend(load_listings(spark, data_dir))
+
+
+def neighbourhood_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.neighbourhood_price_index(load_listings(spark, data_dir))

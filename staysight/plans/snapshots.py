@@ -1,7 +1,7 @@
 """Merging scrape batches into a stored current-listings table keyed by id.
 
 Each batch is merged with the stored table by keeping, per id, the row with
-the greatest scrape_id (``max_by`` in one hash aggregation). That merge is
+the greatest scrape_id (:func:`staysight.operators.current.latest_per_id`). That merge is
 commutative and idempotent, so replaying a batch, applying batches in any
 order after the first pass, or resuming after a stop all converge to the same
 table. Applied batches are recorded as marker files after the new version is
