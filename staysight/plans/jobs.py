@@ -209,11 +209,14 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, current: DataFra
     from staysight.plans.pipelines import fit_or_load
 
     current = prepared(spark, data_dir) if current is None else current
-    current = current.persist()
+    cached_here = not current.is_cached
+    if cached_here:
+        current = current.persist()
     try:
         return fit_or_load(name, current, model_store(spark, data_dir))
     finally:
-        current.unpersist()
+        if cached_here:
+            current.unpersist()
 
 
 def accepted_for(spark: SparkSession, data_dir: str, table: str, current: DataFrame) -> DataFrame:
