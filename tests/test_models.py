@@ -105,3 +105,33 @@ def test_kernel_svm_separates_rings(spark):
     model = KernelSVM(components=100, gamma=0.5).fit(df, ["x", "y"], "label")
     out = model.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert out > 0.9
+
+
+def test_median_imputer_and_population_scaler_stages(spark):
+    from pyspark.ml import Pipeline
+
+    from staysight.models.prep import CategoryCoder, MedianImputer, OneHotColumns, PopulationScaler
+
+    df = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, None), (10.0, "c"), (None, "b")], "x double, c string")
+    model = Pipeline(stages=[
+        MedianImputer(inputCols=["x"], outputCols=["xi"]),
+        PopulationScaler(inputCols=["xi"], outputCols=["xs"]),
+    ]).fit(df)
+    imputer, scaler = model.stages
+    assert imputer.getOrDefault(imputer.surrogates) == [2.5]
+    rows = model.transform(df).collect()
+    assert rows[4]["xi"] == 2.5
+    mean, std = scaler.getOrDefault(scaler.means)[0], scaler.getOrDefault(scaler.stds)[0]
+    assert math.isclose(mean, 18.5 / 5) and math.isclose(std, float(np.std([1, 2, 3, 10, 2.5])))
+    coded = CategoryCoder(inputCol="c", outputCol="code", labels=["a", "b", "c"]).transform(df)
+    assert [r["code"] for r in coded.collect()] == [1.0, 0.0, 3.0, 2.0, 1.0]
+    hot = OneHotColumns(inputCol="c", labels=["a", "b", "c"], dropFirst=True, prefix="h").transform(df)
+    assert [(r["h0"], r["h1"]) for r in hot.collect()] == [(1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 0.0)]
+
+
+def test_population_scaler_matches_worked_example(spark):
+    from staysight.models.prep import PopulationScaler
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
+    m = PopulationScaler(inputCols=["x"]).fit(df)
+    assert m.getOrDefault(m.means) == [4.0] and math.isclose(m.getOrDefault(m.stds)[0], 3.5355339, rel_tol=1e-6)
