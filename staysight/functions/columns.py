@@ -59,14 +59,30 @@ def decode_flag(c: str | Column) -> Column:
     return F.when(c == "t", F.lit(1)).when(c == "f", F.lit(0)).otherwise(F.lit(None).cast("int"))
 
 
-def iso_date(c: str | Column) -> Column:
-    """DATE for text that is a valid ``YYYY-MM-DD`` calendar date, else NULL."""
+def iso_date(c: str | Column, fmt: str | None = None) -> Column:
+    """DATE for text that is a valid ``YYYY-MM-DD`` calendar date, else NULL.
+
+    With ``fmt`` (a Spark datetime pattern such as ``yyyy/MM/dd``) text in that
+    format is parsed instead; text that does not parse is NULL either way.
+    """
     c = _col(c)
+    if fmt is not None:
+        return F.call_function("try_to_date", c, F.lit(fmt))
     return F.when(
         c.rlike(ISO_DATE_PATTERN), F.call_function("try_to_date", c, F.lit("yyyy-MM-dd"))
     )
 
 
+def in_neighbourhood(name: str, column: str = "neighbourhood_cleansed") -> Column:
+    """Byte-for-byte equality with a neighbourhood name bound as a value (apostrophes are safe)."""
+    return F.col(column) == F.lit(name)
+
+
+def present(column: str) -> Column:
+    """Rows where ``column`` is not NULL."""
+    return F.col(column).isNotNull()
+
+
 def booking_rate(reviews: str | Column, availability: str | Column) -> Column:
     """Reviews per open night of the year; 0.0 where undefined. May exceed 1."""
     r, a = _col(reviews).cast("double"), _col(availability).cast("double")

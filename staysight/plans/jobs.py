@@ -397,7 +397,9 @@ def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from staysight.plans.refresh import refresh_dashboard
 
     out = work_dir(spark, data_dir, "dashboard")
-    return refresh_dashboard(spark, load_listings(spark, data_dir), load_all_requests(spark, data_dir), out)
+    return refresh_dashboard(
+        spark, load_listings(spark, data_dir), load_all_requests(spark, data_dir), out, model_store(spark, data_dir)
+    )
 
 
 def price_band_occupancy_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ from staysight.functions.columns import (
     annual_occupancy,
     in_holdout,
 )
+from staysight.functions.scoring import decode_code, positive_probability, verdict
 from staysight.models.boosting import AdaBoostR2, AdaBoostR2Model, SoftmaxBoosting, SoftmaxBoostingModel
 from staysight.models.kernel import KernelSVM, KernelSVMModel
 from staysight.models.neighbours import knn_regress
@@ -126,14 +127,6 @@ def _read_meta(path: str, spark: SparkSession) -> dict:
     return json.loads(spark.read.text(f"{path}/meta").first()[0])
 
 
-def _rmse(df: DataFrame, label: str, prediction: str) -> float:
-    return float(df.select(F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2))).first()[0])
-
-
-def _accuracy(df: DataFrame, label: str, prediction: str) -> float:
-    return float(df.select(F.avg((F.col(label) == F.col(prediction)).cast("double"))).first()[0])
-
-
 def _rmse_quality(model: str, holdout: DataFrame, label: str, prediction: str, train_mean: float) -> dict:
     stats = holdout.agg(
         F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2)).alias("v"),
@@ -219,10 +212,9 @@ class PropertyTypeModel:
         from staysight.models.vote import soft_vote_columns
 
         idx, conf = soft_vote_columns([vector_to_array("_p_rf"), vector_to_array("_p_nn"), F.col("_p_gb")])
-        labels = F.array(*[F.lit(v) for v in self.labels])
         return x.select(
             *df.columns,
-            F.element_at(labels, idx + 1).alias("predicted_property_type"),
+            decode_code(idx, self.labels).alias("predicted_property_type"),
             conf.alias("confidence"),
         )
 
@@ -482,13 +474,13 @@ class VerificationModel:
         x = self._vector(df)
         x = self.reviews.setProbabilityCol("_pr").setPredictionCol("_yr").setRawPredictionCol("_rr").transform(x)
         x = self.occupancy.setProbabilityCol("_po").setPredictionCol("_yo").setRawPredictionCol("_ro").transform(x)
-        pr, po = vector_to_array("_pr")[1], vector_to_array("_po")[1]
+        pr, po = positive_probability("_pr"), positive_probability("_po")
         return x.select(
             *df.columns,
             pr.alias("reviews_probability"),
-            F.when(pr > 0.5, "above").otherwise("below").alias("reviews_verdict"),
+            verdict(pr).alias("reviews_verdict"),
             po.alias("occupancy_probability"),
-            F.when(po > 0.5, "above").otherwise("below").alias("occupancy_verdict"),
+            verdict(po).alias("occupancy_verdict"),
         )
 
     def score(self, requests: DataFrame) -> DataFrame:
