@@ -53,7 +53,7 @@ def committed_output(spark: SparkSession, root: str, table: str) -> DataFrame |
     """Union of ``table`` over every committed batch."""
     store = VersionedTables(spark, root)
     paths = []
-    for version in store._committed():
+    for version in store.committed_versions():
         path = f"{store.root}/versions/{version}/{table}"
         p, fs = _fs(spark, path)
         if fs.exists(p):
