@@ -164,9 +164,13 @@ def load_all_requests(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per distinct request; rejected ones are also stored in the request quarantine."""
     from staysight.operators.validate import validate_score_requests
 
-    return validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+    verdicts = validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+    path = f"{quarantine_dir(spark, data_dir)}/requests"
+    verdicts.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(path)
+    return verdicts
 
 
 # ------------------------------------------------------------------ models
