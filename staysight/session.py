@@ -34,13 +34,20 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Stored tables, fitted models and stream checkpoints live below it so every
-    executor and a restarted job see them. Raises when the session names none.
+    executor and a restarted job see them. A local-mode session without one
+    (a laptop or a test run, where the machine is the whole cluster) gets a
+    fresh temporary folder; any other session must name a shared folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="staysight-work-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
