@@ -206,3 +206,36 @@ SELECT neighbourhood_cleansed, scrape_id, priced_listings, median_price,
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS price_index
 FROM m
 """
+
+
+def host_churn(raw: DataFrame) -> DataFrame:
+    """Hosts that had listings in one scrape and none in the next, with how many they had.
+
+    Listings are first counted per (host, scrape): a professional host with
+    thousands of listings becomes one row per scrape before anything is
+    ordered, so the per-host window only ever sees a handful of rows.
+    """
+    cal = scrape_calendar(raw).select("scrape_id", "next_scrape")
+    per_scrape = (
+        raw.where(F.col("host_id").isNotNull())
+        .groupBy("host_id", "scrape_id")
+        .agg(F.countDistinct("id").alias("last_listings"))
+    )
+    w = Window.partitionBy("host_id").orderBy("scrape_id")
+    return (
+        per_scrape.select("host_id", "scrape_id", "last_listings", F.lead("scrape_id").over(w).alias("own_next"))
+        .join(cal, "scrape_id")
+        .where(F.col("next_scrape").isNotNull() & (F.col("own_next").isNull() | (F.col("own_next") != F.col("next_scrape"))))
+        .select("host_id", F.col("next_scrape").alias("scrape_id"), F.col("scrape_id").alias("prev_scrape_id"), "last_listings")
+    )
+
+
+# Reference SQL (DuckDB) for the hosts that left between consecutive scrapes.
+HOST_CHURN_SQL = """
+WITH d AS (SELECT host_id, scrape_id, count(DISTINCT id) AS last_listings FROM listings WHERE host_id IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT scrape_id, lead(scrape_id) OVER (ORDER BY scrape_id) AS next_scrape FROM (SELECT DISTINCT scrape_id FROM listings))
+SELECT d.host_id, s.next_scrape AS scrape_id, d.scrape_id AS prev_scrape_id, d.last_listings
+FROM d JOIN s ON d.scrape_id = s.scrape_id
+WHERE s.next_scrape IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM d n WHERE n.host_id = d.host_id AND n.scrape_id = s.next_scrape)
+"""

@@ -412,3 +412,7 @@ def price_band_occupancy_trend_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def neighbourhood_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.neighbourhood_price_index(load_listings(spark, data_dir))
+
+
+def host_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.host_churn(load_listings(spark, data_dir))
