@@ -49,7 +49,6 @@ from staysight.models.boosting import AdaBoostR2, AdaBoostR2Model, SoftmaxBoosti
 from staysight.models.kernel import KernelSVM, KernelSVMModel
 from staysight.models.neighbours import knn_regress
 from staysight.models.prep import sorted_labels
-from staysight.sources.schemas import REVIEW_SCORE_COLUMNS
 
 # Ensemble sizes of the reference models.
 FOREST_TREES = 100
