@@ -167,7 +167,11 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Verdict per distinct request; rejected ones are also stored in the request quarantine."""
     from staysight.operators.validate import validate_score_requests
 
-    verdicts = validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+    verdicts_path = work_dir(spark, data_dir, "request_verdicts")
+    validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir)).write.mode(
+        "overwrite"
+    ).parquet(verdicts_path)
+    verdicts = spark.read.parquet(verdicts_path)
     path = f"{quarantine_dir(spark, data_dir)}/requests"
     verdicts.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(path)
     return verdicts
