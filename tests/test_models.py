@@ -135,3 +135,21 @@ def test_population_scaler_matches_worked_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     m = PopulationScaler(inputCols=["x"]).fit(df)
     assert m.getOrDefault(m.means) == [4.0] and math.isclose(m.getOrDefault(m.stds)[0], 3.5355339, rel_tol=1e-6)
+
+
+def test_price_feature_vectors_are_consistent(spark):
+    from conftest import sf_dir
+    from staysight.plans import jobs
+
+    folder = sf_dir("sf0.001")
+    feats = {r["id"]: r["features"] for r in jobs.assemble_price_features_job(spark, folder).collect()}
+    flags = {r["id"]: list(r)[1:] for r in jobs.amenity_flags_job(spark, folder).collect()}
+    current = {r["id"]: r for r in jobs.prepared(spark, folder).collect()}
+    lengths = {len(v) for v in feats.values()}
+    assert len(lengths) == 1
+    n_rooms = len({r["room_type"] for r in current.values() if r["room_type"] is not None})
+    for i, f in feats.items():
+        assert [int(x) for x in f[4:12]] == flags[i]
+        assert all(x is not None for x in f[:4])
+        rooms = f[12 : 12 + n_rooms]
+        assert sum(rooms) == (1.0 if current[i]["room_type"] is not None else 0.0) or sum(rooms) == 0.0
