@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from staysight.llm.workspace import new_folder, stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Store the changes of each batch instead of whole database files, and reserve no disk ahead of use:
+    # there is one small database for each shuffle partition.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -27,13 +34,14 @@ def normalised(text: Column) -> Column:
 @contextlib.contextmanager
 def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Let streams that start inside keep their state in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def sha256(text: Column) -> Column:
