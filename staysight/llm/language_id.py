@@ -9,7 +9,8 @@ language, so a batch of texts is scored by one matrix product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staysight.llm.workspace import texts_of
+
 NGRAM_SIZES = (1, 2, 3, 4)
 BUCKET_BITS = 15
 LETTER = regex.compile(r"\p{L}")
@@ -50,18 +53,17 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # n-gram buckets x languages
 
-    def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: Iterable[str]) -> Iterator[tuple[str, float]]:
         """Language and score (0 to 1) of each text; ``und`` and 0 for texts without a letter."""
-        found: list[tuple[str, float]] = [(UNDETERMINED, 0.0)] * len(texts)
-        usable = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if self.languages else []
-        for start in range(0, len(usable), SCORED_TOGETHER):
-            some = usable[start:start + SCORED_TOGETHER]
-            margins = presence([texts[i] for i in some]) @ self.weights
-            best = margins.argmax(axis=1)
-            scores = np.clip((margins[np.arange(len(some)), best] + 1) / 2, 0, 1)
-            for i, language, score in zip(some, best, scores):
-                found[i] = self.languages[language], float(score)
-        return found
+        for some in itertools.batched(texts, SCORED_TOGETHER):
+            usable = np.array([bool(self.languages and LETTER.search(text)) for text in some])
+            if not usable.any():
+                yield from itertools.repeat((UNDETERMINED, 0.0), len(some))
+                continue
+            margins = presence(some) @ self.weights
+            scores = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
+            for known, language, score in zip(usable, margins.argmax(axis=1), scores):
+                yield (self.languages[language], float(score)) if known else (UNDETERMINED, 0.0)
 
 
 def fit_ridge(rows: np.ndarray, labels: Sequence[str], landmarks: int, ridge: float) -> LanguageModel:
@@ -98,14 +100,17 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
-    # Hashes are chosen first and texts fetched after, so only the sample's texts are moved.
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = labelled.groupBy("lang", "key").agg(F.count("*")).withColumn("place", order).where(
-        F.col("place") <= texts_per_language).select("lang", "key")
+    # Hashes are chosen first and texts fetched after, so only the sample's texts are moved. Choosing within
+    # 16 parts of each language first keeps a frequent language out of a single task.
+    chosen = labelled.groupBy("lang", "key").agg(F.pmod("key", F.lit(16)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = chosen.select("lang", "key")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.packbits(presence([text])[0] > 0).tobytes() for text in batch.column(1).to_pylist()]
+            bits = [np.packbits(presence([text])[0] > 0).tobytes() for text in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())], names=["lang", "bits"])
 
     # At most texts_per_language rows of 8 bytes for each language are broadcast.
@@ -124,12 +129,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value.predict(batch.column(1).to_pylist())
+            kept = batch.column(0)
+            texts = batch.column(1) if batch.num_columns > 1 else kept.field(text_col)
+            found = list(shared.value.predict(texts_of(texts)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x[0] for x in found], pa.string()),
+                [kept, pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], names=["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("row"), *([] if text_col in keep else [F.col(text_col).alias("text")]))
     return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
 
 

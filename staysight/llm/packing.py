@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysight.llm.tokenizer import default_rank_file, encode, load_encoding
-from staysight.llm.workspace import stored
+from staysight.llm.workspace import stored, texts_of
 
 SEQUENCE_LENGTH = 1024
 
@@ -30,7 +30,7 @@ def encode_documents(docs: DataFrame, rank_file: str, end_id: int = 0, id_col: s
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, task, before = load_encoding(rank_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.array([*encode(encoding, text or ""), end_id], "<u4") for text in batch.column(1).to_pylist()]
+            ids = [np.array([*encode(encoding, text), end_id], "<u4") for text in texts_of(batch.column(1))]
             counts = np.array([len(x) for x in ids], np.int64)
             starts = before + np.cumsum(counts) - counts
             before += int(counts.sum())

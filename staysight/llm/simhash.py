@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.llm.components import smallest_reachable
-from staysight.llm.workspace import stored
+from staysight.llm.workspace import stored, texts_of
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text or "", shingle_words) for text in batch.column(1).to_pylist()]
+            found = [fingerprint(text, shingle_words) for text in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staysight.session import shared_work_dir
@@ -23,3 +25,8 @@ def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFram
     path = new_folder(df.sparkSession, purpose)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def texts_of(column: pa.Array) -> Iterator[str]:
+    """The column's texts one at a time, so that a batch of long ones isn't copied as a whole; null is empty."""
+    return (value.as_py() or "" for value in column)
