@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         names = ["query_row", "query_id", "vec_id", "score"]
-        if not asked.num_rows or not block.num_rows:
+        if "row" not in asked.column_names or "row" not in block.column_names:  # an absent group has no columns
             return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.float64())], names=names)
         codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(block.num_rows, -1)
         ids = block["vec_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
