@@ -8,11 +8,11 @@ bytes can be appended without touching earlier entries, and after an edit only t
 from __future__ import annotations
 
 import functools
-import hashlib
 import itertools
+from array import array
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,8 @@ from staysight.llm.tokenizer import SPLIT_PATTERN, default_rank_file, load_ranks
 from staysight.llm.workspace import texts_of
 
 SPLITTER = regex.compile(SPLIT_PATTERN)
-# Encoded pieces that a task remembers, and documents whose new pieces are encoded together.
-REMEMBERED = 400_000
+# Encoded pieces that each half of a task's memory holds, and documents whose new pieces are encoded together.
+REMEMBERED = 200_000
 TOGETHER = 256
 
 
@@ -110,10 +110,10 @@ class PrefixTable:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces."""
+    """Encodes texts piece by piece and remembers the pieces' ids (little-endian unsigned 32-bit numbers)."""
 
     def __init__(self, rules: MergeRules):
-        self.rules, self.known = rules, {}
+        self.rules, self.known, self.older = rules, {}, {}
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode new pieces in sorted order: each starts from the prefix it shares with the one before."""
@@ -125,16 +125,19 @@ class PieceEncoder:
             del table.last[shared:]
             table.data = data[:shared]
             table.append(data[shared:])
-            self.known[piece] = table.ids()
+            self.known[piece] = array("I", table.ids()).tobytes()
 
-    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for some in itertools.batched(texts, TOGETHER):
             split = [SPLITTER.findall(text) for text in some]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn(set(itertools.chain.from_iterable(split)).difference(self.known))
+            if len(self.known) > REMEMBERED:  # pieces that come up again move to the new half
+                self.known, self.older = {}, self.known
+            new = set(itertools.chain.from_iterable(split)).difference(self.known)
+            again = new & self.older.keys()
+            self.known.update((piece, self.older[piece]) for piece in again)
+            self.learn(new - again)
             for pieces in split:
-                yield list(itertools.chain.from_iterable(map(self.known.__getitem__, pieces)))
+                yield b"".join(map(self.known.__getitem__, pieces))
 
 
 @functools.cache
@@ -142,61 +145,64 @@ def load_encoder(rank_file: str) -> PieceEncoder:
     return PieceEncoder(MergeRules(load_ranks(rank_file)))
 
 
-def encode_texts(docs: DataFrame, rank_file: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def encode_batches(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to (doc_id, ids)."""
+    encoder = load_encoder(rank_file)
+    for batch in batches:
+        ids = pa.array(encoder.encode(texts_of(batch.column(1))), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, array("I", ids)))
+
+
+def digest_batches(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) to the number of ids, and SHA-256 of the ids as decimal numbers joined by spaces and of the decoded bytes."""
+    tokens = load_encoder(rank_file).rules.tokens
+    names = list(map(str, range(len(tokens))))
+    for batch in batches:
+        rows = []
+        for value in batch.column(1):
+            ids = value.as_py()
+            listed = " ".join(map(names.__getitem__, array("I", ids))).encode()
+            rows.append((len(ids) // 4, sha256(listed).hexdigest(), sha256(decode_ids(ids, tokens)).hexdigest()))
+        columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, (pa.int64(), pa.string(), pa.string()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
+                                         names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def encode_texts(docs: DataFrame, rank_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                 digest: bool = False) -> DataFrame:
     """(doc_id, ids) of every whole text, ids as little-endian unsigned 32-bit numbers.
 
-    A null text is empty and has no ids. Repeated rows and rows without an id are encoded like others, no
-    rows give none, and other columns are ignored.
+    With ``digest``, digests of the ids and of the text decoded from them come in place of the ids. A null text
+    is empty and has no ids. Repeated rows and rows without an id are encoded like others, no rows give none,
+    and other columns are ignored.
     """
     path = rank_file or default_rank_file()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(path)
-        for batch in batches:
-            ids = [np.array(x, "<u4").tobytes() for x in encoder.encode(texts_of(batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
-
-
-def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
-    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    if digest:
+        return rows.mapInArrow(lambda batches: digest_batches(encode_batches(batches, path), path),
+                               f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(lambda batches: encode_batches(batches, path), f"doc_id {kind}, ids binary")
 
 
 def decode_texts(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded) for encoded texts, ``decoded`` as bytes."""
+    """(doc_id, decoded) for encoded texts, ``decoded`` as bytes."""
     path = rank_file or default_rank_file()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = load_encoder(path).rules.tokens
         for batch in batches:
-            decoded = [decode_ids(value.as_py(), tokens) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             names=["doc_id", "ids", "decoded"])
+            decoded = pa.array((decode_ids(value.as_py(), tokens) for value in batch.column(1)), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), decoded], names=["doc_id", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, decoded binary")
-
-
-def with_id_digest(decoded: DataFrame) -> DataFrame:
-    """Number of ids, SHA-256 of the ids as decimal numbers joined by spaces, and SHA-256 of the decoded bytes."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = functools.cache(str)
-        for batch in batches:
-            listed = (np.frombuffer(value.as_py(), "<u4").tolist() for value in batch.column(1))
-            digests = [hashlib.sha256(" ".join(map(name, ids)).encode()).hexdigest() for ids in listed]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests), batch.column(2)],
-                                             names=["doc_id", "ids", "ids_sha256", "decoded"])
-
-    kind = decoded.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(digest, f"doc_id {kind}, ids binary, ids_sha256 string, decoded binary").select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, decoded binary")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode the whole documents table and return digests of both."""
-    return with_id_digest(decode_texts(encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))))
+    return encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), digest=True)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staysight.llm.prefix_bpe import PieceEncoder, PrefixTable, decode_texts, encode_texts, load_encoder, with_id_digest
+from staysight.llm.prefix_bpe import PieceEncoder, PrefixTable, decode_texts, encode_texts, load_encoder
 from staysight.llm.tokenizer import default_rank_file, load_encoding
 
 RULES = load_encoder(default_rank_file()).rules
@@ -17,7 +17,8 @@ RULES = load_encoder(default_rank_file()).rules
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=80) | st.text("abehilnorst .,\n'", max_size=200))
 def test_ids_equal_the_library_encoder(text):
-    assert next(PieceEncoder(RULES).encode([text])) == load_encoding(default_rank_file()).encode_ordinary(text)
+    ids = np.frombuffer(next(PieceEncoder(RULES).encode([text])), "<u4")
+    assert ids.tolist() == load_encoding(default_rank_file()).encode_ordinary(text)
 
 
 @settings(max_examples=100, deadline=None)
@@ -38,10 +39,10 @@ def test_documents_round_trip(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit(0))
     encoded = encode_texts(docs)
     library = load_encoding(default_rank_file())
-    for r, (doc_id, text) in zip(decode_texts(encoded).collect(), rows):
-        assert r.doc_id == doc_id and r.decoded == (text or "").encode()
-        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text or "")
-    digests = {r.doc_id: r for r in with_id_digest(decode_texts(encoded)).collect()}
+    assert [(r.doc_id, r.decoded.decode()) for r in decode_texts(encoded).collect()] == [(i, text or "") for i, text in rows]
+    for r, (doc_id, text) in zip(encoded.collect(), rows):
+        assert r.doc_id == doc_id and np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text or "")
+    digests = {r.doc_id: r for r in encode_texts(docs, digest=True).collect()}
     ids = library.encode_ordinary(rows[0][1])
     assert digests[1].n_tokens == len(ids) and digests[2].n_tokens == 0
     assert digests[1].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
