@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staysight.llm.workspace import new_folder, stored
 
 END_OF_RECORD = "\r\n\r\n"
-NEXT_RECORD = END_OF_RECORD + "WARC/1."
+START_OF_RECORD = "WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SMALLEST_REVISIT = 1000
 FIELDS = {"WARC-Record-ID": "record_id", "WARC-Type": "record_type", "WARC-Target-URI": "target_uri",
@@ -51,11 +51,11 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     ), "warc-pages")
     size = F.octet_length("payload")
     newest = F.max(F.struct(F.col("page_id").isNotNull().alias("has_id"), "page_id", "capture"))["capture"]
-    originals = landed.where(size >= smallest_revisit).groupBy("content").agg(
-        newest.alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    repeated = stored(landed.where(size >= smallest_revisit).groupBy("content").agg(
+        newest.alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "warc-originals")
     run = uuid.uuid4().hex
     name = lambda kind, capture: F.concat(F.lit(f"<urn:capture:{run}:{kind}:"), capture.cast("string"), F.lit(">"))
-    captures = landed.join(originals, "content", "left").withColumns({
+    captures = landed.join(repeated, "content", "left").withColumns({
         "revisit": F.coalesce(F.col("original") != F.col("capture"), F.lit(False)),
         "sha1": F.concat(F.lit("sha1:"), F.sha1("payload")), "date": F.date_format(
             F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")})
@@ -80,22 +80,22 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     captures.select(F.explode(records)).write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(path)
 
 
-def parse(fragment: bytes) -> dict | None:
-    """Fields of one record, or None if the fragment ends before the record does."""
-    header, _, rest = fragment.partition(b"\r\n\r\n")
+def parse(text: bytes) -> tuple[dict, bytes] | None:
+    """Fields of the first record in ``text`` and what follows it, or None if the text ends before the record does."""
+    header, _, rest = text.partition(b"\r\n\r\n")
     fields = {}
     for line in header.split(b"\r\n")[1:]:
         name, _, value = line.decode("utf-8", "replace").partition(":")
         fields[name.strip().lower()] = value.strip()
-    length = fields.get("content-length")
-    if length is None or len(rest) < int(length):
+    length = int(fields.get("content-length", len(rest) + 1))
+    if len(rest) < length:
         return None
     found = {column: fields.get(name.lower()) for name, column in FIELDS.items()}
-    http, block = "", rest[:int(length)]
+    http, block = "", rest[:length]
     if fields.get("content-type", "").startswith("application/http"):
         head, _, block = block.partition(b"\r\n\r\n")
         http = head.decode("utf-8", "replace")
-    return {**found, "http_header": http, "payload": block}
+    return {**found, "http_header": http, "payload": block}, rest[length:].strip(b"\r\n")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -111,18 +111,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             found = []
             for value in batch.column(0):
-                fragment = pending + NEXT_RECORD.encode() + value.as_py() if pending else value.as_py()
-                fields = parse(fragment)
-                pending = b"" if fields else fragment
-                found += [fields] if fields else []
+                pending += START_OF_RECORD.encode() * bool(pending) + value.as_py()
+                while pending and (parsed := parse(pending)):
+                    fields, pending = parsed
+                    found.append(fields)
             yield pa.RecordBatch.from_pylist(found, schema)
-        if pending.strip():
+        if pending:
             raise ValueError("an archive ends within a record")
 
-    text = spark.read.schema("value string").option("lineSep", NEXT_RECORD).text(path)
+    text = spark.read.schema("value string").option("lineSep", START_OF_RECORD).text(path)
     return text.select(F.col("value").cast("binary")).mapInArrow(read, RECORD_SCHEMA)
 
 
+def digested(records: DataFrame) -> DataFrame:
+    """The records with size and SHA-1 of their payload; only metadata keeps the payload itself."""
+    return records.withColumns({
+        "payload_bytes": F.octet_length("payload").cast("long"), "payload_sha1": F.sha1("payload"),
+        "payload": F.when(F.col("record_type") == "metadata", F.col("payload"))})
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: its response or revisit, and the requests and metadata recorded along with it.
 
@@ -137,14 +144,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def page_captures(captures: DataFrame) -> DataFrame:
-    """Per written page: page_id, payload size and SHA-1, record type, and the page whose payload a revisit repeats."""
+    """From captures of digested records, per written page: page_id, payload size and SHA-1, record type, and the page whose payload a revisit repeats."""
     answer = F.col("response")
     pages = captures.where("response IS NOT NULL").select(
         "capture_id", answer["refers_to"].alias("original"),
         F.regexp_extract(F.try_element_at("metadata", F.lit(1))["payload"].cast("string"), r"page-id: ([^\r\n]+)", 1)
         .try_cast("long").alias("page_id"),
         F.regexp_extract(answer["http_header"], r"(?i)content-length: *(\d+)", 1).try_cast("long").alias("stated_bytes"),
-        F.octet_length(answer["payload"]).cast("long").alias("read_bytes"), F.sha1(answer["payload"]).alias("read_sha1"),
+        answer["payload_bytes"].alias("read_bytes"), answer["payload_sha1"].alias("read_sha1"),
         F.regexp_replace(answer["payload_digest"], "^sha1:", "").alias("stated_sha1"), answer["record_type"].alias("record_type"))
     pages = stored(pages, "warc-captures")
     originals = pages.where("record_type = 'response'").select(
@@ -159,4 +166,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the whole pages table, read the archives back and list the captures."""
     path = new_folder(spark, "warc")
     write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    return page_captures(assemble_captures(read_records(spark, path)))
+    return page_captures(assemble_captures(digested(read_records(spark, path))))
