@@ -16,6 +16,9 @@ def build_session(master: str | None = None, app_name: str = "staysight", **conf
     if master:
         builder = builder.master(master)
     settings = {
+        # Streams remember every key they have seen, so their state belongs on disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",

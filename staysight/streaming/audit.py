@@ -1,9 +1,9 @@
 """Streaming audit of landings: rows per scrape and landing day, and how many were late.
 
 Exact copies share every column, including the landing time, so they are
-removed by event-time deduplication on (id, scrape_id, ingested_at); the
-watermark only bounds the deduplication state and drops nothing while the
-stream arrives in landing order. Each micro-batch adds its row counts per
+removed by deduplication on (id, scrape_id, ingested_at). The keys are kept for
+good: a row counts however late it arrives, at the price of state that grows
+with the rows seen. Each micro-batch adds its row counts per
 (scrape, landing second) to a stored table, committed per batch id so a
 replayed batch is skipped. Whether a row is late depends on the start of the
 *next* scrape, which may not have been seen yet when the row lands, so
@@ -38,14 +38,9 @@ class LandingCountsSink:
         store.commit(batch_id, {"landings": counts})
 
 
-def deduplicated_landings(stream: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Distinct (id, scrape_id, ingested_at) rows; landing times are UTC wall-clock values."""
-    return (
-        stream.select("id", "scrape_id", "ingested_at", F.col("ingested_at").cast("timestamp").alias("_event"))
-        .withWatermark("_event", delay)
-        .dropDuplicates(["id", "scrape_id", "_event"])
-        .drop("_event")
-    )
+def deduplicated_landings(stream: DataFrame) -> DataFrame:
+    """Distinct (id, scrape_id, ingested_at) rows, in whatever order they land."""
+    return stream.select("id", "scrape_id", "ingested_at").dropDuplicates()
 
 
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:

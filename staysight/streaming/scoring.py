@@ -1,8 +1,8 @@
 """Continuous scoring of price requests with a model fitted beforehand.
 
-Resubmissions are exact copies (same id and request time), so event-time
-deduplication on (request_id, requested_at) removes them across micro-batches
-with bounded state. Each micro-batch is validated like any request table;
+Resubmissions are exact copies (same id and request time), so deduplication on
+(request_id, requested_at) removes them across micro-batches. The keys are kept
+for good, so a request is scored however late it arrives. Each micro-batch is validated like any request table;
 accepted requests are scored, rejected ones go to the quarantine, and both
 outputs of a batch are committed together under the batch id, so a batch
 replayed after a restart is skipped rather than written twice.
@@ -11,7 +11,6 @@ replayed after a restart is skipped rather than written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staysight.operators import validate as v
 from staysight.sources.publish import _fs
@@ -39,14 +38,9 @@ class RequestScoringSink:
         checked.unpersist()
 
 
-def deduplicated_requests(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Requests without resubmitted copies; request times are UTC wall-clock values."""
-    return (
-        stream.withColumn("_event", F.col("requested_at").cast("timestamp"))
-        .withWatermark("_event", delay)
-        .dropDuplicates(["request_id", "_event"])
-        .drop("_event")
-    )
+def deduplicated_requests(stream: DataFrame) -> DataFrame:
+    """Requests without resubmitted copies, in whatever order they land."""
+    return stream.dropDuplicates(["request_id", "requested_at"])
 
 
 def committed_output(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bisect
 
-from conftest import duck_rows, sf_dir
+from listing_helpers import duck_rows, sf_dir
 from staysight.operators.current import CURRENT_LISTINGS_SQL
 from staysight.plans import jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import listings_df
+from listing_helpers import listings_df
 from staysight.functions.columns import amenity_flag_columns, amenity_match, booking_rate, decode_flag, in_holdout, price_band, rating_band
 from staysight.operators.current import prepare_listings, quarantine_bad_listings
 from staysight.operators.listing_columns import above_median_labels, category_codes, one_hot_room_type

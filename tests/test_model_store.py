@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import sf_dir
+from listing_helpers import sf_dir
 from staysight.operators import validate as v
 from staysight.plans import jobs
 from staysight.plans.pipelines import (
@@ -42,7 +42,7 @@ def test_saved_model_scores_like_the_fitted_one(spark, scratch, name):
     model.save(path)
     loaded = type(model).load(path)
     table = REQUEST_TABLE_OF[name]
-    checked = v.validate_requests(load_requests(spark, folder, table), table, v.category_lists(current))
+    checked = v.validate_requests(load_requests(spark, folder, table), table, v.category_table(current))
     requests = v.accepted_requests(checked)
     a = sorted(tuple(r) for r in model.score(requests).collect())
     b = sorted(tuple(r) for r in loaded.score(requests).collect())

@@ -138,7 +138,7 @@ def test_population_scaler_matches_worked_example(spark):
 
 
 def test_price_feature_vectors_are_consistent(spark):
-    from conftest import sf_dir
+    from listing_helpers import sf_dir
     from staysight.plans import jobs
 
     folder = sf_dir("sf0.001")
@@ -153,3 +153,11 @@ def test_price_feature_vectors_are_consistent(spark):
         assert all(x is not None for x in f[:4])
         rooms = f[12 : 12 + n_rooms]
         assert sum(rooms) == (1.0 if current[i]["room_type"] is not None else 0.0) or sum(rooms) == 0.0
+
+
+def test_neighbour_blocks_do_not_change_the_result(spark):
+    points = spark.range(200).selectExpr("id", "cast(id % 17 AS double) AS x", "cast(id AS double) AS y")
+    asked = spark.range(40).selectExpr("id AS request_id", "cast(id AS double) / 2 AS x")
+    whole = {r[0]: r[1] for r in knn_regress(points, asked, ["x"], "y").collect()}
+    split = {r[0]: r[1] for r in knn_regress(points, asked, ["x"], "y", block_rows=7).collect()}
+    assert len(whole) == 40 and whole == split

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import sf_dir
+from listing_helpers import sf_dir
 from staysight.plans import jobs
 
 
@@ -37,12 +37,19 @@ def test_report_scans_only_the_columns_it_uses(spark):
     assert schemas and all("amenities" not in s and "name:" not in s for s in schemas)
 
 
-def test_latest_rows_use_hash_aggregation_and_no_global_window(spark):
-    text = plan_text(jobs.neighbourhood_profile_job(spark, sf_dir("sf0.001")))
+def test_reports_scan_only_the_published_table_with_the_filter_pushed_down(spark):
+    text = plan_text(jobs.property_type_mix_job(spark, sf_dir("sf0.001")))
+    scans = [line for line in text.splitlines() if line.startswith("Location")]
+    assert len(scans) == 1 and "/published/listings/" in scans[0]
+    assert "EqualTo(neighbourhood_cleansed,Harbourgate)" in text and "Join" not in text
+
+
+def test_latest_rows_need_no_window(spark):
+    text = plan_text(jobs.prepare_listings_job(spark, sf_dir("sf0.001")))
     assert "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
     assert "Window (" not in text
 
 
 def test_price_changes_shuffle_raw_rows_once(spark):
     text = plan_text(jobs.listing_price_changes_job(spark, sf_dir("sf0.001")))
-    assert text.count("Exchange hashpartitioning") <= 1 or text.count("Exchange (") <= 1
+    assert len([line for line in text.splitlines() if "hashpartitioning" in line]) == 1

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
-from conftest import listings_df
+import pytest
+from pyspark.sql import functions as F
+
+from listing_helpers import listings_df
 from staysight.operators.validate import validate_requests
 from staysight.plans.snapshots import SnapshotTable, upsert_scrapes
 from staysight.sources.csv import read_listings_csv, write_listings_csv
@@ -24,7 +27,10 @@ def _requests(spark, table, rows):
 
 
 def test_validation_order_defaults_and_exact_categories(spark):
-    known = {"neighbourhood_cleansed": ["Harbourgate", "Nørrekai"], "room_type": ["Private room"]}
+    known = spark.createDataFrame(
+        [("neighbourhood_cleansed", "Harbourgate"), ("neighbourhood_cleansed", "Nørrekai"), ("room_type", "Private room")],
+        "column_name string, value string",
+    )
     rows = [
         {"neighbourhood_cleansed": "Harbourgate", "room_type": "Private room"},  # all defaults
         {"neighbourhood_cleansed": None, "room_type": "Private room", "accommodates": 0},
@@ -91,3 +97,23 @@ def test_snapshot_upserts_converge_under_replay_and_reordering(spark, scratch):
     assert not table.apply(raw.where("scrape_id = 2"), 2)  # recorded, so skipped
     again = sorted((r["id"], r["price"]) for r in table.current().collect())
     assert again == first
+
+
+def test_csv_numbers_that_are_missing_or_not_whole(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    rows = listings_df(spark, [{"id": 1}, {"id": 2}, {"id": 3}])
+    text = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
+    odd = F.element_at(F.array(F.lit("2.7"), F.lit("2.0"), F.lit("NaN")), F.col("id").cast("int"))
+    write_listings_csv(text.withColumn("price", odd).withColumn("accommodates", odd), folder)
+    got = {r["id"]: (r["price"], r["accommodates"]) for r in read_listings_csv(spark, folder).collect()}
+    assert got == {1: (2.7, None), 2: (2.0, 2), 3: (None, None)}
+
+
+def test_csv_files_with_different_column_orders_are_rejected(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    rows = listings_df(spark, [{"id": 1}]).coalesce(1)
+    write_listings_csv(rows, f"{folder}/a")
+    swapped = ["longitude" if c == "latitude" else "latitude" if c == "longitude" else c for c in rows.columns]
+    write_listings_csv(rows.select(*swapped), f"{folder}/b")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_listings_csv(spark, f"{folder}/*").collect()
