@@ -4,7 +4,7 @@ Exports quote text fields, double inner quotes and may break lines inside a
 quoted field, so the reader runs in multi-line mode. Every column is read as
 text and cast by *header name* (a CSV schema would bind by position),
 integers exactly or, failing that, through DOUBLE so '2.0' reads as 2, and the export's
-missing-value tokens become NULL. A multi-line CSV file cannot be split
+missing-value tokens become NULL in every column. A multi-line CSV file cannot be split
 between tasks, so it is parsed once and stored as Parquet; everything
 downstream reads the Parquet copy.
 """
@@ -41,10 +41,10 @@ def _typed(column: str, data_type: T.DataType):
     if isinstance(data_type, T.StringType):
         return null_tokens(text)
     if isinstance(data_type, (T.IntegerType, T.LongType)):
-        # Exact integer text first (18-digit ids do not survive a DOUBLE), then text like '2.0'.
-        t = data_type.simpleString()
-        return F.expr(f"coalesce(try_cast(`{column}` AS {t}), try_cast(try_cast(`{column}` AS DOUBLE) AS {t}))")
-    return F.expr(f"try_cast(`{column}` AS {data_type.simpleString()})")
+        # Exact integer text first (18-digit ids do not survive a DOUBLE), then text like '2.0'; '2.7' is no integer.
+        number = text.try_cast("double")
+        return F.coalesce(text.try_cast(data_type), F.when(number == F.floor(number), number.try_cast(data_type)))
+    return null_tokens(text).try_cast(data_type)
 
 
 def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
@@ -58,6 +58,8 @@ def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LIS
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # All files share one column order; a file whose header differs fails instead of swapping columns.
+        .option("enforceSchema", False)
         .csv(path)
     )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
