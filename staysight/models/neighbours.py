@@ -1,11 +1,11 @@
 """Nearest-neighbour regression: mean target of the k nearest training rows.
 
-Exact search. Requests are split into blocks of bounded size; each block is
-broadcast and every training partition computes, with NumPy, its own k best
-candidates per request (squared distance rounded to 10 decimals, then
-smaller key). Only those candidates
-leave the task, so the shuffle is at most k rows per request per partition;
-a per-request window then keeps the global k best. Work is requests x
+Exact search. Requests and training rows are split into blocks of bounded
+size, and each pair of blocks is one group: its task computes, with NumPy, the
+block's k best candidates per request (squared distance rounded to 10
+decimals, then smaller key). Only those candidates leave the task, so the
+second shuffle is at most k rows per request and block; a per-request window
+then keeps the global k best. No request passes through the driver. Work is requests x
 training rows, so very large request tables should use the cell variant.
 
 Cell variant (approximate). Training rows are snapped to a grid over the
@@ -149,28 +149,26 @@ def _weighted_knn_mean(
     points: DataFrame, requests: DataFrame, feature_cols: list[str], k: int, block_rows: int
 ) -> DataFrame:
     """Mean target over the k nearest rows, where each point stands for ``_weight`` rows summing to ``_sum``."""
-    spark = requests.sparkSession
     points = points.select("_key", "_weight", "_sum", *feature_cols)
-    # The pass costs requests x points, far more than the bytes suggest, so
-    # spread the points over at least every core of the cluster.
-    points = points.repartition(max(2, spark.sparkContext.defaultParallelism))
     reqs = requests.select(F.col("request_id").cast("long"), *[F.col(c).cast("double") for c in feature_cols])
-    reqs = reqs.persist()
-    n = reqs.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    parts = []
-    for b in range(blocks):
-        block = reqs.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == b) if blocks > 1 else reqs
-        pdf = block.toPandas()
-        if pdf.empty:
-            continue
-        parts.append(points.mapInPandas(_local_candidates(pdf, feature_cols, k), _CANDIDATE_SCHEMA))
-    reqs.unpersist()
-    if not parts:
-        return spark.createDataFrame([], "request_id long, prediction double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
+    # Every block of requests meets every block of points in a task of its own. The pass costs requests x points,
+    # far more than the bytes suggest, so the points are spread over at least every core of the cluster.
+    request_blocks = max(1, math.ceil(reqs.count() / block_rows))
+    point_blocks = max(requests.sparkSession.sparkContext.defaultParallelism, math.ceil(points.count() / block_rows))
+
+    def blocks(df: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        placed = df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))).groupBy("_rb", "_pb")
+
+    def search(asked: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        found = list(_local_candidates(asked, feature_cols, k)([near])) if len(asked) and len(near) else []
+        return found[0] if found else pd.DataFrame(columns=_CANDIDATE_SCHEMA.names)
+
+    cands = (
+        blocks(reqs, "request_id", "_rb", request_blocks, "_pb", point_blocks)
+        .cogroup(blocks(points, "_key", "_pb", point_blocks, "_rb", request_blocks))
+        .applyInPandas(search, _CANDIDATE_SCHEMA)
+    )
     w = Window.partitionBy("request_id").orderBy("distance", "_key")
     before = F.sum("_weight").over(w.rowsBetween(Window.unboundedPreceding, -1))
     taken = F.least(F.col("_weight"), F.lit(float(k)) - F.coalesce(before, F.lit(0.0)))

@@ -143,12 +143,6 @@ def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_listing_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that break no format rule (the rows preparation can rely on)."""
-    bad = quarantine_bad_listings(raw).select("id", "scrape_id")
-    return raw.join(bad, on=["id", "scrape_id"], how="left_anti")
-
-
 # Reference SQL (DuckDB) for the current listings every report reads.
 CURRENT_LISTINGS_SQL = """
 WITH latest AS (

@@ -15,13 +15,24 @@ from staysight.operators import history, listing_columns, profiles, reports
 from staysight.sources.tables import load_listings
 
 
+# Part of the key of everything stored; raise it when stored tables or models of older code no longer fit.
+STORE_VERSION = 2
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current listings, prepared, straight from the raw table in ``data_dir``."""
-    return cur.prepare_listings(load_listings(spark, data_dir))
+    """The published current listings of the raw table in ``data_dir``, published first if they are not yet."""
+    from staysight.sources.publish import publish_table, read_published
+
+    root = work_dir(spark, data_dir, "published", "listings")
+    table = read_published(spark, root)
+    if table is None:
+        publish_table(cur.prepare_listings(load_listings(spark, data_dir)), root)
+        table = read_published(spark, root)
+    return table
 
 
 def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir)
+    return cur.prepare_listings(load_listings(spark, data_dir))
 
 
 def quarantine_bad_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +207,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(p)
     mtime = fs.getFileStatus(p).getModificationTime()
-    text = f"{path}|{summary.getLength()}|{mtime}"
+    text = f"{STORE_VERSION}|{path}|{summary.getLength()}|{mtime}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -232,7 +243,7 @@ def accepted_for(spark: SparkSession, data_dir: str, table: str, current: DataFr
     from staysight.operators import validate as v
     from staysight.sources.tables import load_requests
 
-    checked = v.validate_requests(load_requests(spark, data_dir, table), table, v.category_lists(current))
+    checked = v.validate_requests(load_requests(spark, data_dir, table), table, v.category_table(current))
     v.write_quarantine(v.rejected_requests(checked, table), f"{quarantine_dir(spark, data_dir)}/{table}")
     return v.accepted_requests(checked)
 
@@ -375,7 +386,7 @@ def publish_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from staysight.sources.publish import publish_table, read_published
 
     root = work_dir(spark, data_dir, "published", "listings")
-    publish_table(prepared(spark, data_dir), root)
+    publish_table(cur.prepare_listings(load_listings(spark, data_dir)), root)
     return read_published(spark, root)
 
 
