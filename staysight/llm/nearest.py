@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         names = ["query_row", "query_id", "vec_id", "score"]
-        if "row" not in asked.column_names or "row" not in block.column_names:  # an absent group has no columns
+        if not asked.num_rows or not block.num_rows:
             return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.float64())], names=names)
         codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(block.num_rows, -1)
         ids = block["vec_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -146,7 +146,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
                         names=names)
 
     keys = ["row_block", "query_block"]
-    found = queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(search, schema)
+    # Stored, so that a caller who selects or counts few columns doesn't change what the search is given.
+    found = stored(queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(search, schema), "vector-neighbours")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 

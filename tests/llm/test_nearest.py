@@ -39,5 +39,6 @@ def test_odd_rows(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
     found = nearest_neighbours(vectors, F.col("vec_id").isin(0, 2, 3)).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 7, 5.0), (0, 2, 8, 5.0), (0, 3, 1, 3.0), (0, 4, 10, -15.0)]
+    assert nearest_neighbours(vectors, F.col("vec_id").isin(0, 2, 3)).count() == 4
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
     assert nearest_neighbours(vectors.where("vec_id = 1"), F.lit(True)).count() == 0
