@@ -75,32 +75,22 @@ def snapshot_coverage(raw: DataFrame) -> DataFrame:
         )
         .join(cal, on="scrape_id", how="left")
     )
-    per_scrape = rows.groupBy("scrape_id").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count(F.when(F.col("own_prev").isNull(), 1)).alias("new_listings"),
-        F.count(
-            F.when(F.col("next_start").isNotNull() & (F.col("ingested_at") >= F.col("next_start")), 1)
-        ).alias("late_rows"),
-    )
-    # A listing seen in scrape s is dropped in the next scrape when its own next
-    # scrape is not that one; count it against the next scrape.
-    dropped = (
-        rows.where(
-            F.col("next_scrape").isNotNull()
-            & (F.col("own_next").isNull() | (F.col("own_next") != F.col("next_scrape")))
-        )
-        .groupBy(F.col("next_scrape").alias("scrape_id"))
-        .agg(F.count(F.lit(1)).alias("dropped_listings"))
-    )
+    # A listing seen in scrape s is dropped in the next scrape when its own next scrape is not that one. Every
+    # row tells what it means for its scrape and for the next, so both are counted in one aggregation.
+    late = F.coalesce(F.col("ingested_at") >= F.col("next_start"), F.lit(False))
+    gone = F.col("next_scrape").isNotNull() & ~F.col("own_next").eqNullSafe(F.col("next_scrape"))
+
+    def event(scrape, *flags):
+        names = ("listings", "new_listings", "dropped_listings", "late_rows")
+        return F.struct(scrape.alias("scrape_id"), *[f.cast("long").alias(n) for n, f in zip(names, flags)])
+
+    no, yes = F.lit(False), F.lit(True)
+    seen = event(F.col("scrape_id"), yes, F.col("own_prev").isNull(), no, late)
+    dropped = F.when(gone, event(F.col("next_scrape"), no, no, yes, no))
     return (
-        per_scrape.join(dropped, on="scrape_id", how="left")
-        .select(
-            "scrape_id",
-            "listings",
-            "new_listings",
-            F.coalesce("dropped_listings", F.lit(0)).cast("long").alias("dropped_listings"),
-            "late_rows",
-        )
+        rows.select(F.inline(F.array_compact(F.array(seen, dropped))))
+        .groupBy("scrape_id")
+        .agg(*[F.sum(c).alias(c) for c in ("listings", "new_listings", "dropped_listings", "late_rows")])
         .orderBy("scrape_id")
     )
 
@@ -239,3 +229,50 @@ FROM d JOIN s ON d.scrape_id = s.scrape_id
 WHERE s.next_scrape IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM d n WHERE n.host_id = d.host_id AND n.scrape_id = s.next_scrape)
 """
+
+
+def host_listing_growth(raw: DataFrame) -> DataFrame:
+    """Per host and scrape: listings held, and gained and lost since the previous scrape.
+
+    Every listing of a host counts for its scrape and, as held before, for the next one. A host who lost
+    everything gets a row with 0 listings. In the first scrape gained and lost are NULL.
+    """
+    held = raw.select("host_id", "id", "scrape_id").join(scrape_calendar(raw), "scrape_id")
+    now = F.struct(F.col("scrape_id"), F.lit(1).alias("now"), F.lit(0).alias("before"),
+                   F.col("prev_scrape").isNull().alias("is_first"))
+    later = F.struct(F.col("next_scrape").alias("scrape_id"), F.lit(0).alias("now"), F.lit(1).alias("before"),
+                     F.lit(False).alias("is_first"))
+    per_listing = (
+        held.select("host_id", "id", F.inline(F.array(now, later)))
+        .where(F.col("scrape_id").isNotNull())
+        .groupBy("host_id", "scrape_id", "is_first", "id")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    since_first = lambda count: F.when(~F.col("is_first"), count)
+    return (
+        per_listing.groupBy("host_id", "scrape_id", "is_first")
+        .agg(
+            F.sum("now").alias("listings"),
+            F.count_if(F.col("before") == 0).alias("gained"),
+            F.count_if(F.col("now") == 0).alias("lost"),
+        )
+        .select("host_id", "scrape_id", "listings", since_first(F.col("gained")).alias("gained"),
+                since_first(F.col("lost")).alias("lost"))
+    )
+
+
+# Reference SQL (DuckDB) for the hosts' portfolios over time.
+HOST_LISTING_GROWTH_SQL = """
+WITH now AS (SELECT DISTINCT host_id, id, scrape_id FROM listings),
+s AS (SELECT scrape_id, lag(scrape_id) OVER (ORDER BY scrape_id) AS prev FROM (SELECT DISTINCT scrape_id FROM listings)),
+before AS (SELECT host_id, id, s.scrape_id FROM now JOIN s ON s.prev = now.scrape_id),
+both_sides AS (
+  SELECT coalesce(n.host_id, b.host_id) AS host_id, coalesce(n.scrape_id, b.scrape_id) AS scrape_id,
+    n.id AS now_id, b.id AS before_id
+  FROM now n FULL JOIN before b ON n.host_id = b.host_id AND n.id = b.id AND n.scrape_id = b.scrape_id
+)
+SELECT host_id, scrape_id, count(now_id) AS listings,
+  CASE WHEN prev IS NOT NULL THEN count(*) FILTER (before_id IS NULL) END AS gained,
+  CASE WHEN prev IS NOT NULL THEN count(*) FILTER (now_id IS NULL) END AS lost
+FROM both_sides JOIN s USING (scrape_id) GROUP BY host_id, scrape_id, prev
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators import current as cur
-from staysight.operators import history, listing_columns, profiles, reports
+from staysight.operators import comparisons, history, listing_columns, profiles, reports
 from staysight.sources.tables import load_listings
 
 
@@ -431,3 +431,35 @@ def neighbourhood_price_index_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def host_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.host_churn(load_listings(spark, data_dir))
+
+
+def host_listing_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.host_listing_growth(load_listings(spark, data_dir))
+
+
+def extreme_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.extreme_prices(prepared(spark, data_dir))
+
+
+def amenity_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.amenity_gaps(prepared(spark, data_dir))
+
+
+def comparable_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.comparable_prices(prepared(spark, data_dir))
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staysight.models.forecast import forecast_backtest
+
+    return forecast_backtest(listing_columns.yearly_new_listings(prepared(spark, data_dir)))
+
+
+def neighbourhood_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports of every neighbourhood, each in its own folder, and read them back."""
+    from staysight.sources.publish import publish_table, read_published
+
+    found = reports.neighbourhood_reports(prepared(spark, data_dir))
+    root = work_dir(spark, data_dir, "published", "neighbourhood_reports")
+    publish_table(found.repartition("neighbourhood_cleansed"), root, partition_by=["neighbourhood_cleansed"])
+    return read_published(spark, root, found.schema).select(*found.columns)

@@ -10,8 +10,13 @@ publishes again. Older versions are left for the operator's retention policy.
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from staysight.session import shared_work_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,16 +39,33 @@ def published_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
-def publish_table(df: DataFrame, root: str, label: str = "") -> str:
-    """Write ``df`` as a new version of the table at ``root``; returns the version name."""
+def publish_table(df: DataFrame, root: str, label: str = "", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root``; returns the version name.
+
+    With ``partition_by``, readers that filter by these columns open only the files they need.
+    """
     version = f"{int(time.time() * 1000):015d}{('-' + label) if label else ''}"
-    df.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/versions/{version}")
     return version
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version of the table at ``root`` (None before the first publish)."""
+def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """The newest complete version of the table at ``root`` (None before the first publish).
+
+    A partitioned table needs its ``schema``, or names that look like numbers would be read as such.
+    """
     versions = published_versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(f"{root}/versions/{versions[-1]}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root}/versions/{versions[-1]}")
+
+
+def stored_step(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and return the written one.
+
+    Later steps then neither repeat the work nor depend on executors that may be lost.
+    """
+    path = f"{shared_work_dir(df.sparkSession)}/staysight/steps/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

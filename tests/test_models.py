@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from staysight.models.boosting import AdaBoostR2Model, SoftmaxBoosting
-from staysight.models.forecast import forecast_new_listings
+from staysight.models.forecast import forecast_backtest, forecast_new_listings
 from staysight.models.kernel import KernelSVM
 from staysight.models.neighbours import cell_knn_regress, knn_regress
 from staysight.models.vote import soft_vote_columns
@@ -80,6 +81,24 @@ def test_forecast_is_flat_and_within_history(spark):
     assert by["lone"][0][1] == 4.0
 
 
+def test_backtest_predicts_held_out_years_from_the_others(spark):
+    counts = {2010 + i: c for i, c in enumerate([2, 4, 9, 3, 7, 5, 8])}
+    series = spark.createDataFrame(
+        [("n", year, n) for year, n in counts.items()] + [("lone", 2020, 4), ("pair", 2001, 6), ("pair", 2005, 1)],
+        "neighbourhood_cleansed string, year int, new_listings long")
+    rows = forecast_backtest(series).collect()
+    hashed = sorted(counts, key=lambda year: hashlib.md5(f"42:{year}".encode()).hexdigest())
+    held, trained = set(hashed[:2]), [counts[year] for year in hashed[2:]]
+    found = [r for r in rows if r["neighbourhood_cleansed"] == "n"]
+    assert {r["year"] for r in found} == held
+    assert all(min(trained) <= r["predicted_new_listings"] <= max(trained) for r in found)
+    rmse = math.sqrt(sum((r["new_listings"] - r["predicted_new_listings"]) ** 2 for r in found) / 2)
+    assert all(math.isclose(r["rmse"], rmse) for r in found)
+    pair = [r for r in rows if r["neighbourhood_cleansed"] == "pair"]
+    assert len(pair) == 1 and {pair[0]["new_listings"], int(pair[0]["predicted_new_listings"])} == {1, 6}
+    assert len(rows) == 3
+
+
 def test_softmax_boosting_learns_separable_classes(spark):
     rng = np.random.default_rng(3)
     rows = []
