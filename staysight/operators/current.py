@@ -107,8 +107,8 @@ def prepare_listings(raw: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("availability", "flag", "host_since", "last_scraped", "price", "review_score")
 
 
-def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
-    """Raw rows that break a format rule, one per distinct (id, scrape_id), with sorted reasons.
+def failing_listings(raw: DataFrame) -> DataFrame:
+    """Whole raw rows that break a format rule, one per distinct (id, scrape_id), with sorted ``reasons``.
 
     Rules are checked on every row before any deduplication, so only the
     (rare) failing rows are shuffled to drop exact copies.
@@ -137,12 +137,17 @@ def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
         F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in QUARANTINE_REASONS])
     )
     return (
-        raw.select("id", "scrape_id", reasons.alias("reasons"))
+        raw.withColumn("reasons", reasons)
         .where(F.size("reasons") > 0)
-        .distinct()
+        .dropDuplicates(["id", "scrape_id"])
     )
 
 
+def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
+    """Key and reasons of each row that :func:`failing_listings` finds."""
+    return failing_listings(raw).select("id", "scrape_id", "reasons")
+
+
 # Reference SQL (DuckDB) for the current listings every report reads.
 CURRENT_LISTINGS_SQL = """
 WITH latest AS (

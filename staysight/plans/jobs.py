@@ -7,28 +7,32 @@ in :mod:`staysight.operators` and :mod:`staysight.plans.pipelines`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators import current as cur
 from staysight.operators import comparisons, history, listing_columns, profiles, reports
+from staysight.sources.publish import publish_table, read_published
 from staysight.sources.tables import load_listings
 
 
 # Part of the key of everything stored; raise it when stored tables or models of older code no longer fit.
-STORE_VERSION = 2
+STORE_VERSION = 3
+
+
+def published(df: DataFrame, root: str) -> DataFrame:
+    """Publish ``df`` as the newest version of the table at ``root`` and read it back."""
+    publish_table(df, root)
+    return read_published(df.sparkSession, root)
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published current listings of the raw table in ``data_dir``, published first if they are not yet."""
-    from staysight.sources.publish import publish_table, read_published
-
     root = work_dir(spark, data_dir, "published", "listings")
     table = read_published(spark, root)
-    if table is None:
-        publish_table(cur.prepare_listings(load_listings(spark, data_dir)), root)
-        table = read_published(spark, root)
-    return table
+    return published(cur.prepare_listings(load_listings(spark, data_dir)), root) if table is None else table
 
 
 def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,13 +182,9 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Verdict per distinct request; rejected ones are also stored in the request quarantine."""
     from staysight.operators.validate import validate_score_requests
 
-    verdicts_path = work_dir(spark, data_dir, "request_verdicts")
-    validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir)).write.mode(
-        "overwrite"
-    ).parquet(verdicts_path)
-    verdicts = spark.read.parquet(verdicts_path)
-    path = f"{quarantine_dir(spark, data_dir)}/requests"
-    verdicts.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(path)
+    found = validate_score_requests(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+    verdicts = published(found, work_dir(spark, data_dir, "request_verdicts"))
+    publish_table(verdicts.where(~F.col("accepted")).drop("accepted"), f"{quarantine_dir(spark, data_dir)}/requests")
     return verdicts
 
 
@@ -244,7 +244,7 @@ def accepted_for(spark: SparkSession, data_dir: str, table: str, current: DataFr
     from staysight.sources.tables import load_requests
 
     checked = v.validate_requests(load_requests(spark, data_dir, table), table, v.category_table(current))
-    v.write_quarantine(v.rejected_requests(checked, table), f"{quarantine_dir(spark, data_dir)}/{table}")
+    publish_table(v.rejected_requests(checked, table), f"{quarantine_dir(spark, data_dir)}/{table}")
     return v.accepted_requests(checked)
 
 
@@ -341,13 +341,12 @@ def soft_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from staysight.plans.pipelines import MODELS
+    from staysight.plans.pipelines import MODELS, holdout_quality
 
     current = prepared(spark, data_dir).persist()
     rows = []
     for name in MODELS:
-        q = fitted_model(spark, data_dir, name, current).quality(current)
-        rows += q if isinstance(q, list) else [q]
+        rows += holdout_quality(name, fitted_model(spark, data_dir, name, current), current, model_store(spark, data_dir))
     current.unpersist()
     order = [
         "property_type", "price", "superhost", "booking_rate", "verification_reviews",
@@ -383,18 +382,13 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 def publish_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare current listings, publish them as a new complete version, and read that back."""
-    from staysight.sources.publish import publish_table, read_published
-
-    root = work_dir(spark, data_dir, "published", "listings")
-    publish_table(cur.prepare_listings(load_listings(spark, data_dir)), root)
-    return read_published(spark, root)
+    return published(cur.prepare_listings(load_listings(spark, data_dir)), work_dir(spark, data_dir, "published", "listings"))
 
 
 def quarantine_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write raw rows breaking a format rule, with reasons, to the quarantine table."""
+    """Publish whole raw rows breaking a format rule, with reasons, as the quarantine table; list them."""
     path = work_dir(spark, data_dir, "quarantine", "listings")
-    cur.quarantine_bad_listings(load_listings(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return published(cur.failing_listings(load_listings(spark, data_dir)), path).select("id", "scrape_id", "reasons")
 
 
 def upsert_listing_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,9 +451,15 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbourhood_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports of every neighbourhood, each in its own folder, and read them back."""
-    from staysight.sources.publish import publish_table, read_published
-
     found = reports.neighbourhood_reports(prepared(spark, data_dir))
     root = work_dir(spark, data_dir, "published", "neighbourhood_reports")
     publish_table(found.repartition("neighbourhood_cleansed"), root, partition_by=["neighbourhood_cleansed"])
     return read_published(spark, root, found.schema).select(*found.columns)
+
+
+def retrain_after_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all scrapes: refit the price model after each and keep the better one."""
+    from staysight.plans.retrain import retrain_after_scrapes
+
+    store = work_dir(spark, data_dir, "retrained", uuid.uuid4().hex)
+    return retrain_after_scrapes(load_listings(spark, data_dir), store)

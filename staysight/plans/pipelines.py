@@ -49,6 +49,7 @@ from staysight.models.boosting import AdaBoostR2, AdaBoostR2Model, SoftmaxBoosti
 from staysight.models.kernel import KernelSVM, KernelSVMModel
 from staysight.models.neighbours import knn_regress
 from staysight.models.prep import sorted_labels
+from staysight.sources.publish import stored_step
 
 # Ensemble sizes of the reference models.
 FOREST_TREES = 100
@@ -385,12 +386,11 @@ class BookingRateModel:
         return df.select(*keep, *[c.alias(n) for c, n in zip(self.prep.scaled(), self.features)])
 
     def fit(self, current: DataFrame) -> "BookingRateModel":
-        """The model is the standardised training rows; they stay cached for scoring."""
+        """The model is the standardised training rows, written to the shared work folder."""
         train, _ = split(current)
         train = train.select("id", "booking_rate", *self.features).persist()
         self.prep = NumericPrep(self.features).fit(train)
-        self.training = self.scaled(train, ["id", "booking_rate"]).persist()
-        self.training.count()
+        self.training = stored_step(self.scaled(train, ["id", "booking_rate"]), "neighbour-training")
         train.unpersist()
         return self
 
@@ -659,6 +659,9 @@ MODELS = {
     "availability": AvailabilityModel,
 }
 
+# The quality of the other models is measured when it is first asked for.
+MEASURED_WHEN_FITTED = ("property_type", "price")
+
 # Request table each model scores.
 REQUEST_TABLE_OF = {
     "property_type": "property_type_requests",
@@ -688,10 +691,27 @@ def fit_or_load(name: str, current: DataFrame, store: str | None):
             return cls.load(path)
         model = cls().fit(current)
         model.save(path)
+        if name in MEASURED_WHEN_FITTED:
+            holdout_quality(name, model, current, store)
         return model
     return cls().fit(current)
 
 
+def write_quality(path: str, measures: list[dict], spark: SparkSession) -> None:
+    """Keep a model's measures in the folder it is stored in."""
+    _write_meta(f"{path}/quality", {"measures": measures}, spark)
+
+
+def holdout_quality(name: str, model, current: DataFrame, store: str) -> list[dict]:
+    """The stored model's measures on held-out listings; measured once and kept beside the model."""
+    path = f"{store.rstrip('/')}/{name}/quality"
+    spark = current.sparkSession
+    if not model_exists(path):
+        found = model.quality(current)
+        write_quality(f"{store.rstrip('/')}/{name}", found if isinstance(found, list) else [found], spark)
+    return _read_meta(path, spark)["measures"]
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 

@@ -27,7 +27,7 @@ class RequestScoringSink:
             return
         checked = v.validate_requests(batch, self.table, self.known).persist()
         accepted = v.accepted_requests(checked)
-        scored = self.model.score(accepted).join(accepted.select("request_id", "requested_at"), "request_id")
+        scored = self.model.predict(accepted)
         store.commit(
             batch_id,
             {

@@ -9,7 +9,7 @@ import pytest
 
 from listing_helpers import sf_dir
 from staysight.operators import validate as v
-from staysight.plans import jobs
+from staysight.plans import jobs, pipelines
 from staysight.plans.pipelines import (
     REQUEST_TABLE_OF,
     AvailabilityModel,
@@ -20,7 +20,8 @@ from staysight.plans.pipelines import (
     SuperhostModel,
     VerificationModel,
 )
-from staysight.sources.tables import load_requests
+from staysight.plans.retrain import retrain_after_scrapes
+from staysight.sources.tables import load_listings, load_requests
 
 SMALL = {
     "property_type": lambda: PropertyTypeModel(trees=5, rounds=3, mlp_iter=20),
@@ -44,10 +45,50 @@ def test_saved_model_scores_like_the_fitted_one(spark, scratch, name):
     table = REQUEST_TABLE_OF[name]
     checked = v.validate_requests(load_requests(spark, folder, table), table, v.category_table(current))
     requests = v.accepted_requests(checked)
-    a = sorted(tuple(r) for r in model.score(requests).collect())
+    scored = model.score(requests).collect()
+    assert sorted(r["request_id"] for r in scored) == sorted(r["request_id"] for r in requests.collect())
+    for row in map(lambda r: r.asDict(), scored):
+        for column, value in row.items():
+            assert value is not None
+            if column.endswith("probability") or column == "confidence":
+                assert 0 <= value <= 1
+            if column.startswith("predicted_price") or column == "predicted_booking_rate":
+                assert value >= 0
+        for measure in ("reviews", "occupancy"):
+            if f"{measure}_verdict" in row:
+                assert (row[f"{measure}_verdict"] == "above") == (row[f"{measure}_probability"] > 0.5)
+    a = sorted(tuple(r) for r in scored)
     b = sorted(tuple(r) for r in loaded.score(requests).collect())
     assert len(a) == len(b) > 0
     for x, y in zip(a, b):
         for u, w in zip(x, y):
             assert u == w or (isinstance(u, float) and math.isclose(u, w, rel_tol=1e-9, abs_tol=1e-12))
     current.unpersist()
+
+
+def test_quality_is_measured_when_a_model_is_fitted_and_kept_beside_it(spark, scratch, monkeypatch):
+    current = jobs.prepared(spark, sf_dir("sf0.001"))
+    monkeypatch.setitem(pipelines.MODELS, "price", type("SmallPriceModel", (PriceModel,), {
+        "__init__": lambda self: PriceModel.__init__(self, trees=3, depth=3)}))
+    model = pipelines.fit_or_load("price", current, scratch)
+    assert os.path.exists(os.path.join(scratch, "price", "quality"))
+    measured = model.quality(current)
+    monkeypatch.setattr(PriceModel, "quality", None)  # from here on it must come from the store
+    [kept] = pipelines.holdout_quality("price", model, current, scratch)
+    assert kept["metric"] == "rmse" and math.isclose(kept["value"], measured["value"])
+
+
+def test_retraining_keeps_the_better_model_after_each_scrape(spark, scratch):
+    raw = load_listings(spark, sf_dir("sf0.001"))
+    sizes = iter([(1, 1), (10, 6), (1, 1), (10, 6)])  # trees and depth of each scrape's candidate
+
+    rows = retrain_after_scrapes(raw, scratch, "price", lambda: PriceModel(*next(sizes))).collect()
+    assert [r["scrape_id"] for r in rows] == sorted(r[0] for r in raw.select("scrape_id").distinct().collect())
+    assert rows[0]["promoted"] and rows[0]["stored_quality"] is None
+    for r in rows[1:]:
+        assert r["promoted"] == (r["candidate_quality"] < r["stored_quality"])
+    assert [r["promoted"] for r in rows[:3]] == [True, True, False]
+    kept = {f"price-{r['scrape_id']}" for r in rows if r["promoted"]}
+    assert set(os.listdir(scratch)) == kept
+    final = raw.select("id").distinct().join(jobs.prepared(spark, sf_dir("sf0.001")).where("price IS NOT NULL"), "id")
+    assert rows[-1]["training_rows"] + rows[-1]["holdout_rows"] == final.count()
