@@ -38,3 +38,9 @@ def test_refresh_stores_reports_of_all_neighbourhoods_and_predictions(spark, scr
     for name, table in pipelines.REQUEST_TABLE_OF.items():
         submitted = requests[table].select("request_id").distinct().count()
         assert summary[f"predictions/{name}"]["rows"] + summary[f"quarantine/{table}"]["rows"] == submitted
+
+    models = f"{scratch}/models"
+    measures = [m for name in pipelines.MODELS for m in pipelines.holdout_quality(
+        name, pipelines.fit_or_load(name, current, models), current, models)]
+    assert len(measures) == 9
+    assert all(m["value"] >= 0 and m["baseline"] >= 0 and m["holdout_rows"] > 0 for m in measures)
