@@ -1,171 +1,13 @@
-"""Feature-preparation stages as ``pyspark.ml`` estimators and transformers.
-
-MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler``
-uses the sample deviation without centring; the models here need the exact
-interpolated median and (x - mean) / population deviation. Each estimator
-computes its statistics for all columns in one aggregation and returns a
-model that applies them as plain column expressions, so scoring stays inside
-whole-stage codegen. All stages persist with the default params writer, so
-they can sit in a saved ``PipelineModel``.
-"""
+"""Category lists, and fitted trees as column expressions."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class _StatsParams(HasInputCols, HasOutputCols):
-    def _pairs(self):
-        ins = self.getInputCols()
-        outs = self.getOrDefault(self.outputCols) if self.isDefined(self.outputCols) else ins
-        return list(zip(ins, outs))
-
-
-class MedianImputer(Estimator, _StatsParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Fill NULLs with the exact interpolated median of the fitting rows (0 when all NULL)."""
-
-    @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _fit(self, df: DataFrame) -> "MedianImputerModel":
-        pairs = self._pairs()
-        row = df.agg(
-            *[F.median(F.col(i).cast("double")).alias(f"m{n}") for n, (i, _) in enumerate(pairs)]
-        ).first()
-        values = [0.0 if row[f"m{n}"] is None else float(row[f"m{n}"]) for n in range(len(pairs))]
-        return MedianImputerModel(
-            inputCols=[i for i, _ in pairs], outputCols=[o for _, o in pairs], surrogates=values
-        )
-
-
-class MedianImputerModel(Model, _StatsParams, DefaultParamsReadable, DefaultParamsWritable):
-    surrogates = Param(Params._dummy(), "surrogates", "fill values", TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, surrogates=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def columns(self) -> dict[str, Column]:
-        vals = self.getOrDefault(self.surrogates)
-        return {
-            o: F.coalesce(F.col(i).cast("double"), F.lit(v))
-            for (i, o), v in zip(self._pairs(), vals)
-        }
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(self.columns())
-
-
-class PopulationScaler(Estimator, _StatsParams, DefaultParamsReadable, DefaultParamsWritable):
-    """(x - mean) / population standard deviation of the fitting rows; deviation 0 counts as 1."""
-
-    @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _fit(self, df: DataFrame) -> "PopulationScalerModel":
-        pairs = self._pairs()
-        aggs = []
-        for n, (i, _) in enumerate(pairs):
-            c = F.col(i).cast("double")
-            aggs += [F.avg(c).alias(f"mu{n}"), F.stddev_pop(c).alias(f"sd{n}")]
-        row = df.agg(*aggs).first()
-        means, stds = [], []
-        for n in range(len(pairs)):
-            mu, sd = row[f"mu{n}"], row[f"sd{n}"]
-            means.append(0.0 if mu is None else float(mu))
-            stds.append(1.0 if not sd else float(sd))
-        return PopulationScalerModel(
-            inputCols=[i for i, _ in pairs], outputCols=[o for _, o in pairs], means=means, stds=stds
-        )
-
-
-class PopulationScalerModel(Model, _StatsParams, DefaultParamsReadable, DefaultParamsWritable):
-    means = Param(Params._dummy(), "means", "column means", TypeConverters.toListFloat)
-    stds = Param(Params._dummy(), "stds", "population deviations", TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, means=None, stds=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        mus, sds = self.getOrDefault(self.means), self.getOrDefault(self.stds)
-        return df.withColumns(
-            {
-                o: (F.col(i).cast("double") - F.lit(mu)) / F.lit(sd)
-                for (i, o), mu, sd in zip(self._pairs(), mus, sds)
-            }
-        )
-
-
-class CategoryCoder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Code of a category: its position in ``labels``; NULL gets ``len(labels)``; unknown is NULL.
-
-    Used where a model reads a category as a number (the codes are plain
-    doubles without nominal metadata, so trees split them as ordered values).
-    """
-
-    labels = Param(Params._dummy(), "labels", "sorted category labels", TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, labels=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        labels = self.getOrDefault(self.labels)
-        c = F.col(self.getInputCol())
-        pos = F.array_position(F.array(*[F.lit(v) for v in labels]), c)
-        code = F.when(c.isNull(), F.lit(len(labels))).when(pos > 0, pos - 1)
-        return df.withColumn(self.getOutputCol(), code.cast("double"))
-
-
-class OneHotColumns(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """One 0/1 double column per category (optionally without the first); NULL or unseen sets none."""
-
-    labels = Param(Params._dummy(), "labels", "sorted category labels", TypeConverters.toListString)
-    dropFirst = Param(Params._dummy(), "dropFirst", "drop the first category", TypeConverters.toBoolean)
-    prefix = Param(Params._dummy(), "prefix", "output column prefix", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, *, inputCol=None, labels=None, dropFirst=False, prefix=None):
-        super().__init__()
-        self._setDefault(dropFirst=False)
-        self._set(**self._input_kwargs)
-
-    def output_columns(self) -> list[str]:
-        labels = self.getOrDefault(self.labels)
-        if self.getOrDefault(self.dropFirst):
-            labels = labels[1:]
-        prefix = self.getOrDefault(self.prefix)
-        return [f"{prefix}{n}" for n in range(len(labels))]
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        labels = self.getOrDefault(self.labels)
-        if self.getOrDefault(self.dropFirst):
-            labels = labels[1:]
-        c = F.col(self.getInputCol())
-        return df.withColumns(
-            {
-                name: F.when(c == F.lit(v), 1.0).otherwise(0.0)
-                for name, v in zip(self.output_columns(), labels)
-            }
-        )
-
-
 def sorted_labels(df: DataFrame, column: str) -> list[str]:
     """Distinct non-NULL values sorted by code point (a small category list)."""
     rows = df.where(F.col(column).isNotNull()).select(column).distinct().collect()

@@ -19,7 +19,7 @@ from staysight.sources.tables import load_listings
 
 
 # Part of the key of everything stored; raise it when stored tables or models of older code no longer fit.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 
 def published(df: DataFrame, root: str) -> DataFrame:
@@ -39,10 +39,6 @@ def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.prepare_listings(load_listings(spark, data_dir))
 
 
-def quarantine_bad_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.quarantine_bad_listings(load_listings(spark, data_dir))
-
-
 def price_map_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_map_points(prepared(spark, data_dir))
 

@@ -44,14 +44,14 @@ from staysight.functions.columns import (
     annual_occupancy,
     in_holdout,
 )
-from staysight.functions.scoring import decode_code, positive_probability, verdict
+from staysight.functions.scoring import decode_code, median_absolute_error, positive_probability, verdict
 from staysight.models.boosting import AdaBoostR2, AdaBoostR2Model, SoftmaxBoosting, SoftmaxBoostingModel
 from staysight.models.kernel import KernelSVM, KernelSVMModel
 from staysight.models.neighbours import knn_regress
 from staysight.models.prep import sorted_labels
 from staysight.sources.publish import stored_step
 
-# Ensemble sizes of the reference models.
+# Ensemble sizes.
 FOREST_TREES = 100
 BOOSTING_ROUNDS = 100
 FOREST_DEPTH = 10
@@ -131,7 +131,7 @@ def _rmse_quality(model: str, holdout: DataFrame, label: str, prediction: str, t
     stats = holdout.agg(
         F.sqrt(F.avg((F.col(label) - F.col(prediction)) ** 2)).alias("v"),
         F.sqrt(F.avg((F.col(label) - F.lit(train_mean)) ** 2)).alias("b"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(label).alias("n"),
     ).first()
     return {"model": model, "metric": "rmse", "value": stats["v"], "baseline": stats["b"], "holdout_rows": stats["n"]}
 
@@ -140,7 +140,7 @@ def _accuracy_quality(model: str, holdout: DataFrame, label: str, prediction: st
     stats = holdout.agg(
         F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("v"),
         F.avg((F.col(label) == F.lit(majority)).cast("double")).alias("b"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(label).alias("n"),
     ).first()
     return {"model": model, "metric": "accuracy", "value": stats["v"], "baseline": stats["b"], "holdout_rows": stats["n"]}
 
@@ -292,7 +292,12 @@ class PriceModel:
     def quality(self, current: DataFrame) -> dict:
         train, holdout = split(self.with_flags(current).where(F.col("price").isNotNull()))
         mean = train.agg(F.avg("price")).first()[0]
-        return _rmse_quality(self.name, self.predict(holdout), "price", "predicted_price", mean)
+        # A few absurd prices would swamp squared errors.
+        return {
+            "model": self.name, "metric": "median_absolute_error",
+            "value": median_absolute_error(self.predict(holdout), F.col("price"), F.col("predicted_price")),
+            "baseline": median_absolute_error(holdout, F.col("price"), F.lit(mean)), "holdout_rows": holdout.count(),
+        }
 
     def save(self, path: str) -> None:
         self.forest.write().overwrite().save(f"{path}/forest")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staysight.functions.columns import in_holdout
+from staysight.functions.scoring import median_absolute_error
 from staysight.operators.current import prepare_listings
 from staysight.plans.pipelines import MODELS, PriceModel, write_quality
 from staysight.sources.publish import stored_step
@@ -27,10 +28,8 @@ def measured(model, name: str, holdout: DataFrame) -> float | None:
     target, prediction, metric = MEASURES[name]
     scored = model.predict(PriceModel.with_flags(holdout) if name == "price" else holdout)
     if metric == "accuracy":
-        value = F.avg((F.col(target) == F.col(prediction)).cast("double"))
-    else:
-        value = F.median(F.abs(F.col(target) - F.col(prediction)))
-    return scored.agg(value).first()[0]
+        return scored.agg(F.avg((F.col(target) == F.col(prediction)).cast("double"))).first()[0]
+    return median_absolute_error(scored, F.col(target), F.col(prediction))
 
 
 def is_better(candidate: float | None, stored: float | None, metric: str) -> bool:

@@ -75,7 +75,7 @@ def test_quality_is_measured_when_a_model_is_fitted_and_kept_beside_it(spark, sc
     measured = model.quality(current)
     monkeypatch.setattr(PriceModel, "quality", None)  # from here on it must come from the store
     [kept] = pipelines.holdout_quality("price", model, current, scratch)
-    assert kept["metric"] == "rmse" and math.isclose(kept["value"], measured["value"])
+    assert kept["metric"] == "median_absolute_error" and math.isclose(kept["value"], measured["value"])
 
 
 def test_retraining_keeps_the_better_model_after_each_scrape(spark, scratch):

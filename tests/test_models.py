@@ -8,11 +8,13 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from staysight.functions.scoring import median_absolute_error
 from staysight.models.boosting import AdaBoostR2Model, SoftmaxBoosting
 from staysight.models.forecast import forecast_backtest, forecast_new_listings
 from staysight.models.kernel import KernelSVM
 from staysight.models.neighbours import cell_knn_regress, knn_regress
 from staysight.models.vote import soft_vote_columns
+from staysight.plans.pipelines import NumericPrep, code_of, one_hot
 
 
 def test_knn_matches_brute_force_with_ties(spark):
@@ -126,34 +128,31 @@ def test_kernel_svm_separates_rings(spark):
     assert out > 0.9
 
 
-def test_median_imputer_and_population_scaler_stages(spark):
-    from pyspark.ml import Pipeline
+def test_numeric_preparation_uses_training_median_mean_and_population_deviation(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
+    prep = NumericPrep(["x"]).fit(df)
+    assert prep.medians == [2.5]
+    assert math.isclose(prep.means[0], 18.5 / 5) and math.isclose(prep.stds[0], float(np.std([1, 2, 3, 10, 2.5])))
+    scaled = [r[0] for r in df.select(*prep.scaled()).collect()]
+    assert math.isclose(scaled[4], (2.5 - prep.means[0]) / prep.stds[0]) and math.isclose(sum(scaled), 0, abs_tol=1e-9)
 
-    from staysight.models.prep import CategoryCoder, MedianImputer, OneHotColumns, PopulationScaler
 
-    df = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, None), (10.0, "c"), (None, "b")], "x double, c string")
-    model = Pipeline(stages=[
-        MedianImputer(inputCols=["x"], outputCols=["xi"]),
-        PopulationScaler(inputCols=["xi"], outputCols=["xs"]),
-    ]).fit(df)
-    imputer, scaler = model.stages
-    assert imputer.getOrDefault(imputer.surrogates) == [2.5]
-    rows = model.transform(df).collect()
-    assert rows[4]["xi"] == 2.5
-    mean, std = scaler.getOrDefault(scaler.means)[0], scaler.getOrDefault(scaler.stds)[0]
-    assert math.isclose(mean, 18.5 / 5) and math.isclose(std, float(np.std([1, 2, 3, 10, 2.5])))
-    coded = CategoryCoder(inputCol="c", outputCol="code", labels=["a", "b", "c"]).transform(df)
-    assert [r["code"] for r in coded.collect()] == [1.0, 0.0, 3.0, 2.0, 1.0]
-    hot = OneHotColumns(inputCol="c", labels=["a", "b", "c"], dropFirst=True, prefix="h").transform(df)
-    assert [(r["h0"], r["h1"]) for r in hot.collect()] == [(1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 0.0)]
+def test_category_codes_and_indicators(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("z",)], "c string")
+    labels = ["a", "b", "c"]
+    assert [r[0] for r in df.select(code_of("c", labels)).collect()] == [1.0, 0.0, 3.0, 2.0, None]
+    hot = df.select(*one_hot("c", labels, drop_first=True)).collect()
+    assert [tuple(r) for r in hot] == [(1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
 
 
-def test_population_scaler_matches_worked_example(spark):
-    from staysight.models.prep import PopulationScaler
-
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
-    m = PopulationScaler(inputCols=["x"]).fit(df)
-    assert m.getOrDefault(m.means) == [4.0] and math.isclose(m.getOrDefault(m.stds)[0], 3.5355339, rel_tol=1e-6)
+def test_median_absolute_error_is_exact(spark):
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 1000, 1001):
+        rows = [(float(a), float(b)) for a, b in zip(rng.integers(0, 9, n), rng.normal(size=n))]
+        df = spark.createDataFrame([*rows, (None, 1.0)], "target double, guess double")
+        expected = float(np.median([abs(a - b) for a, b in rows]))
+        assert math.isclose(median_absolute_error(df, F.col("target"), F.col("guess")), expected)
+    assert median_absolute_error(df.limit(0), F.col("target"), F.col("guess")) is None
 
 
 def test_price_feature_vectors_are_consistent(spark):
