@@ -2,14 +2,13 @@
 
 A listing is seen once per scrape, rows can land late and about one in a
 hundred is delivered twice. The current state of a listing is its row with
-the greatest ``scrape_id``. That is one hash aggregation keyed by ``id``
-(see :func:`latest_per_id`); landing order does not matter and exact copies
-collapse by construction.
+the greatest ``scrape_id`` (see :func:`latest_per_id`), so landing order does
+not matter and exact copies collapse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysight.functions.columns import (
@@ -36,18 +35,14 @@ PREPARED_COLUMNS = [
 
 
 def latest_per_id(raw: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
-
-    The newest version per key is a fixed-width hash aggregation over two
-    columns; a shuffle-hash semi join keeps the raw rows of that version, and
-    de-duplication on (key, version) collapses exact copies (rows equal in
-    key and version are equal throughout). The de-duplication reuses the
-    join's hash partitioning, so the raw rows are shuffled once, and since
-    it keeps the other columns with ``first``, Catalyst drops every column a
-    caller does not use before the file scan.
+    """One row per ``key``: the row with the greatest ``version``; rows without either are left out.
+
+    Rows equal in both are copies, so any of them will do. One scan and one shuffle by key: each task
+    drops older rows of its keys before the shuffle, and columns that a caller does not use are never read.
     """
-    newest = raw.groupBy(key).agg(F.max(version).alias(version))
-    return raw.join(newest.hint("shuffle_hash"), [key, version], "left_semi").dropDuplicates([key, version])
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(version)))
+    known = raw.where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    return known.withColumn("turn", turn).where("turn = 1").drop("turn")
 
 
 def current_listings(raw: DataFrame) -> DataFrame:

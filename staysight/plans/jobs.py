@@ -35,10 +35,6 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(cur.prepare_listings(load_listings(spark, data_dir)), root) if table is None else table
 
 
-def prepare_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.prepare_listings(load_listings(spark, data_dir))
-
-
 def price_map_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_map_points(prepared(spark, data_dir))
 

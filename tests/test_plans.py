@@ -8,7 +8,9 @@ import io
 import pytest
 
 from listing_helpers import sf_dir
+from staysight.operators.current import current_listings
 from staysight.plans import jobs
+from staysight.sources.tables import load_listings
 
 
 def plan_text(df) -> str:
@@ -44,10 +46,11 @@ def test_reports_scan_only_the_published_table_with_the_filter_pushed_down(spark
     assert "EqualTo(neighbourhood_cleansed,Harbourgate)" in text and "Join" not in text
 
 
-def test_latest_rows_need_no_window(spark):
-    text = plan_text(jobs.prepare_listings_job(spark, sf_dir("sf0.001")))
-    assert "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
-    assert "Window (" not in text
+def test_latest_rows_take_one_scan_and_one_shuffle(spark):
+    text = plan_text(current_listings(load_listings(spark, sf_dir("sf0.001"))))
+    assert len([line for line in text.splitlines() if line.startswith("Location")]) == 1
+    assert len([line for line in text.splitlines() if "hashpartitioning" in line]) == 1
+    assert "Join" not in text
 
 
 def test_price_changes_shuffle_raw_rows_once(spark):
