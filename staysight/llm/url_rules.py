@@ -3,6 +3,7 @@
 Listed rules name a host and the start of a path. URLs that no listed rule fits are judged by association
 rules: FP-growth finds combinations of URL tokens that are frequent among labelled URLs, and combinations
 that mostly occur in blocked ones become rules. A rule is looked up through an index on its rarest token.
+What only a few sites show holds for those sites alone: one site's block says nothing about the others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ LISTED_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+SEVERAL_SITES = 3  # a rule seen on so many sites holds for all
 BLOCKED = "blocked"  # the label's item; no URL token is without a prefix
 
 
@@ -38,6 +40,12 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_site(url: Column) -> Column:
+    """The host's last two labels, three below endings like co.uk; a numeric address is a site of its own."""
+    host = F.regexp_replace(url_host(url), r"^.*@|:[0-9]*$", "")
+    return F.regexp_extract(host, r"(^[0-9.]+|[^.]+\.[^.]{1,3}\.[^.]{2}|[^.]+\.[^.]+|[^.]+)$", 1)
+
+
 def url_tokens(url: Column) -> Column:
     """Distinct labels of the host, directories of the path and names of query fields; digits count as one."""
     parts = lambda prefix, text, cut: F.transform(
@@ -60,31 +68,41 @@ def with_listed_rule(urls: DataFrame, rules: Sequence[tuple[str, str]] = LISTED_
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> DataFrame:
-    """Token combinations that imply blocking, from rows (url, blocked): rule_id, tokens, confidence, support.
+    """Token combinations that imply blocking, from rows (url, blocked): rule_id, tokens, confidence, support, sites.
 
     Combinations below the support (share of all rows) or confidence (share of blocked rows among those that
-    have the tokens) are pruned.
+    have the tokens) are pruned. ``sites`` are those of the blocked rows, null for several: such a rule holds anywhere.
     """
     items = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
         F.when(F.col("blocked"), F.array_append(url_tokens(F.col("url")), BLOCKED)).otherwise(
             url_tokens(F.col("url"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return model.associationRules.where(F.array_contains("consequent", BLOCKED)).select(
+    rules = stored(model.associationRules.where(F.array_contains("consequent", BLOCKED)).select(
         F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.array_sort("antecedent").alias("tokens"),
-        "confidence", "support")
+        "confidence", "support"), "url-combinations")
+    seen = rule_matches(labelled.where("blocked").select("url"), rules).select("rule_id", "site").distinct()
+    sites = seen.groupBy("rule_id").agg(
+        F.when(F.count("*") < SEVERAL_SITES, F.array_distinct(F.array(F.min("site"), F.max("site")))).alias("sites"))
+    return rules.join(sites, "rule_id")
 
 
-def urls_with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ones of ``urls`` (url) that contain all tokens of a mined rule."""
-    posted = urls.where("url IS NOT NULL").distinct().withColumn("url_tokens", url_tokens(F.col("url"))).withColumn(
-        "token", F.explode("url_tokens"))
+def rule_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """(url, site, rule_id) for the distinct ones of ``urls`` (url) and each rule whose tokens they all contain."""
+    posted = urls.where("url IS NOT NULL").distinct().withColumns(
+        {"url_tokens": url_tokens(F.col("url")), "site": url_site(F.col("url"))}).withColumn("token", F.explode("url_tokens"))
     frequency = posted.groupBy("token").agg(F.count("*").alias("n"))
     by_token = rules.select("rule_id", "tokens", F.explode("tokens").alias("token")).join(frequency, "token", "left")
     index = by_token.groupBy("rule_id").agg(
         F.min(F.struct("n", "token"))["token"].alias("token"), F.first("tokens").alias("tokens"))
     # The support bounds the number of rules, whatever the number of URLs.
     return posted.join(F.broadcast(index), "token").where(
-        F.size(F.array_except("tokens", "url_tokens")) == 0).select("url").distinct()
+        F.size(F.array_except("tokens", "url_tokens")) == 0).select("url", "site", "rule_id")
+
+
+def urls_with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct ones of ``urls`` (url) that contain all tokens of a mined rule that holds for their site."""
+    return rule_matches(urls, rules).join(F.broadcast(rules.select("rule_id", "sites")), "rule_id").where(
+        F.col("sites").isNull() | F.array_contains("sites", F.col("site"))).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = LISTED_RULES, labelled: DataFrame | None = None,

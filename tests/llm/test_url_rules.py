@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from staysight.llm.url_rules import judge_urls, mine_rules, urls_with_rule
+from staysight.llm.url_rules import judge_urls, mine_rules, url_site, urls_with_rule
 
 # Addresses made up for the test.
 EXPECTED = {
@@ -43,3 +43,29 @@ def test_mined_rules_match_brute_force(spark):
     found = urls_with_rule(spark.createDataFrame([(u,) for u in new + new], "url string"), rules)
     assert sorted(r.url for r in found.collect()) == [new[3], new[0]]
     rules.unpersist()
+
+
+def test_block_of_one_site_stays_there(spark):
+    # Addresses made up for the test.
+    urls = [f"http://{host}/{lang}/{i}" for host in ("example.org", "example.com", "example.net") for lang in ("es", "fr")
+            for i in range(20, 40)]
+    pages = spark.createDataFrame(list(enumerate(urls + ["http://m.example.net/es/1"])), "page_id long, url string")
+    found = judge_urls(pages).where("verdict = 'block'").select("host", "path", "rule").collect()
+    assert len(found) == 20 and {(r.host, r.path[:4], r.rule) for r in found} == {("example.org", "/es/", "example.org/es/")}
+
+
+def test_mined_rule_holds_for_its_sites_or_for_all(spark):
+    # Addresses made up for the test.
+    labelled = [(f"http://a.bad.example/x/{i}", True) for i in range(20)] + [
+        (f"http://s{i % 4}.example/{'ads' if i % 2 else 'news'}/{i // 4}", i % 2 == 1) for i in range(40)] + [
+        (f"http://t{i % 4}.example/ads/{i // 4}", True) for i in range(20)]
+    rules = mine_rules(spark.createDataFrame(labelled, "url string, blocked boolean"), 0.1, 0.9)
+    new = ["http://b.bad.example/x/1", "http://good.example/x/1", "http://good.example/ads/1", "http://good.example/news/1"]
+    found = urls_with_rule(spark.createDataFrame([(u,) for u in new], "url string"), rules)
+    assert sorted(r.url for r in found.collect()) == [new[0], new[2]]
+
+
+def test_sites(spark):
+    hosts = {"www.Example.org:80": "example.org", "u@m.shop.co.uk": "shop.co.uk", "10.0.0.12": "10.0.0.12", "localhost": "localhost"}
+    urls = spark.createDataFrame([(f"http://{h}/a.b", s) for h, s in hosts.items()], "url string, site string")
+    assert urls.where(url_site(F.col("url")) != F.col("site")).count() == 0
