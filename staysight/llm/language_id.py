@@ -141,8 +141,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def drop_undetermined(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents, all columns, whose text is in some language: texts without a letter go."""
+    """The documents, all columns, whose text is in some language: texts without a letter go.
+
+    Unlabelled documents teach no language; then every text with a letter stays.
+    """
     model = train_language_model(docs, text_col, lang_col)
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return identify_languages(docs, model, text_col, docs.columns).where(
         F.col("lang_pred") != UNDETERMINED).select("row.*")
 

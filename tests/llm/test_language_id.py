@@ -51,3 +51,14 @@ def test_odd_rows(spark):
     empty = docs.limit(0)
     assert drop_undetermined(empty).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, train_language_model(empty)).collect()} == {"und"}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    # Texts made up for the test.
+    rows = [(1, "the house", None), (2, None, None), (3, "123 !?", None), (4, "é", None), (5, "", None), (5, "家", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = drop_undetermined(docs)
+    assert kept.columns == docs.columns and [r.text for r in kept.collect()] == ["the house", "é", "家"]
+    # A label on a text without letters teaches nothing either.
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 3, "en"))
+    assert drop_undetermined(labelled).count() == 3
