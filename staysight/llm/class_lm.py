@@ -2,31 +2,38 @@
 
 The probability of a word given the one before it is the probability of its class after the other's class,
 times the word's share of its class. The most frequent words are assigned to classes by exchange: each word
-moves to the class that raises the likelihood of the corpus most, until none moves. All other words form one
-class, and the end of a text is a class of its own. Counts cover the whole corpus.
+moves to the class that raises the likelihood of the corpus most, until none moves. Every other word that
+occurs often enough then joins the class whose neighbours are most like its own. Rarer words form one class,
+and the end of a text is a class of its own. Counts cover the whole corpus, and classes grow with its vocabulary.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import count as numbers_from, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysight.llm.workspace import stored, texts_of
 
 END = b""  # no word is empty
 ADDED = 0.1  # added to every count
-CLUSTERED_WORDS = 512
+OFTEN = 5  # words that occur so many times have a class
+# At least; there are as many classes as the cube root of the words that occur often, which keeps the time of the
+# exchange in proportion to these words.
 CLASSES = 48
+CLUSTERED_WORDS = 512
+CLUSTERED_PER_CLASS = 10
 # Counts of so many frequent words are sent to every task; the counts of all others are joined.
 SHARED_WORDS = 65_536
 COUNTED_TOGETHER = 200_000
+NEIGHBOURS_TOGETHER = 2_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -56,12 +63,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, numbers: dict[bytes, int]) -> np.ndarray:
-    """How often each numbered word follows another; all other words share the last number.
+def count_pairs(texts: DataFrame, numbers: dict[bytes, int], size: int) -> np.ndarray:
+    """How often each number's words follow another's; words without one share the last of ``size`` numbers.
 
     The texts are taken as one sequence each, starting after an end.
     """
-    size = len(numbers) + 1
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +80,7 @@ def count_pairs(texts: DataFrame, numbers: dict[bytes, int]) -> np.ndarray:
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
 
-    # At most the square of the number of clustered words reaches the driver.
+    # At most the square of ``size`` reaches the driver.
     counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size, np.int64)
     pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
@@ -127,9 +133,132 @@ def exchange(pairs: np.ndarray, classes: int, fixed: int = 2, rounds: int = 10)
     return of
 
 
+def count_neighbours(texts: DataFrame, classes: dict[bytes, int], size: int) -> DataFrame:
+    """Rows (word, slots, n) for words without a class: how often each class comes before and after them.
+
+    Slots are the classes before, then those after; the last of the ``size`` classes is that of all words
+    without one. A word has several rows, which add up.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def start() -> tuple[dict[bytes, int], list[np.ndarray]]:
+            return defaultdict(numbers_from(size).__next__, shared.value), [np.empty(0, np.int64)]
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            word, slot = np.divmod(keys, 2 * size)
+            words = list(numbers)[len(shared.value):]
+            ends = pa.array(np.searchsorted(word, np.arange(len(words) + 1)), pa.int32())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), *(pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (slot, n))],
+                names=["word", "slots", "n"])
+
+        numbers, found = start()
+        held = 0
+        for batch in batches:
+            for text in texts_of(batch.column(0)):
+                words = words_of(text)
+                codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                kinds = np.minimum(codes, size - 1)
+                new = np.flatnonzero(codes >= size)
+                first = (codes[new] - size) * 2 * size
+                found += [first + kinds[new - 1], first + size + kinds[new + 1]]  # the end is never new
+                held += 2 * len(new)
+                if held > NEIGHBOURS_TOGETHER or len(numbers) > COUNTED_TOGETHER:
+                    yield counted()
+                    numbers, found = start()
+                    held = 0
+        yield counted()
+
+    return texts.mapInArrow(count, "word binary, slots array<int>, n array<int>")
+
+
+def join_classes(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """(word, n, class): the class that makes a word's neighbours likeliest, by the ``table`` of class pairs.
+
+    Words that don't occur often get the last class.
+    """
+    size = len(table)
+    smooth = table[:, :-2] + ADDED, table[:-2].T + ADDED
+    fit = np.concatenate([np.log(x / x.sum(axis=0)) for x in smooth])  # slots x classes
+    shared = neighbours.sparkSession.sparkContext.broadcast(fit)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sums = pa.array([], pa.binary()), np.empty((0, size - 1))  # the last word may go on in the next batch
+
+        def chosen(words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+            n = sums[:, 0].astype(np.int64)
+            best = sums[:, 1:].argmax(axis=1) if len(sums) else n
+            return pa.RecordBatch.from_arrays(
+                [words, pa.array(n), pa.array(np.where(n >= OFTEN, best, size - 1), pa.int32())], names=["word", "n", "class"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            slots = np.zeros((batch.num_rows, 2 * size))
+            row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+            slots[row, batch.column(1).flatten().to_numpy()] = batch.column(2).flatten().to_numpy()
+            words = pa.concat_arrays([words, batch.column(0)])
+            sums = np.concatenate([sums, np.c_[slots[:, :size].sum(axis=1), slots @ shared.value]])
+            starts = np.flatnonzero(np.r_[True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)])
+            words, sums = words.take(pa.array(starts)), np.add.reduceat(sums, starts)
+            yield chosen(words[:-1], sums[:-1])
+            words, sums = words[-1:], sums[-1:]
+        yield chosen(words, sums)
+
+    return neighbours.repartition("word").sortWithinPartitions("word").mapInArrow(
+        join, "word binary, n bigint, class int")
+
+
+def rare_among(words: list[bytes], known: np.ndarray, classes: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words not ``known``, with the classes before and after each; -1 for a neighbour that isn't known either."""
+    classes = np.where(known, classes, -1)
+    rare = np.flatnonzero(~known)
+    return [words[i] for i in rare], classes[rare - 1], classes[rare + 1]
+
+
+def with_classes(rare: DataFrame, counts: DataFrame, other: int) -> DataFrame:
+    """(row, n, class, before, after) of each word in rows (row, rare, before, after) as ``rare_among`` gives them.
+
+    ``before`` is always a class then; ``after`` stays -1 where the next word has a row of its own.
+    """
+    each = rare.select("row", F.posexplode(F.arrays_zip("rare", "before", "after")).alias("place", "found")).select(
+        "row", "place", F.col("found.rare").alias("word"), "found.before", "found.after")
+    previous = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
+    return each.join(counts, "word", "left").withColumn("class", F.coalesce("class", F.lit(other))).select(
+        "row", "n", "class", F.when(F.col("before") < 0, previous).otherwise(F.col("before")).alias("before"), "after")
+
+
+def count_class_pairs(texts: DataFrame, counts: DataFrame, frequent: dict[bytes, int], size: int) -> np.ndarray:
+    """How often each class follows another. ``frequent`` has the classes of some words and the end, ``counts`` of all."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in texts_of(batch.column(0)):
+                words = words_of(text)
+                classes = np.fromiter(map(shared.value.get, words, repeat(-1)), np.int64, len(words))
+                rows.append(rare_among(words, classes >= 0, classes))
+            columns = list(zip(*rows)) or [()] * 3
+            kinds = (pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["rare", "before", "after"])
+
+    rare = texts.mapInArrow(find, "rare array<binary>, before array<int>, after array<int>").withColumn(
+        "row", F.monotonically_increasing_id())
+    pair = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    pairs = with_classes(rare, counts, size - 1).select(
+        F.explode(F.array(pair("before", "class"), pair("class", "after"))).alias("pair")).where("pair.b >= 0").groupBy(
+        "pair.a", "pair.b").agg(F.count("*").alias("n")).toArrow()
+    table = count_pairs(texts, frequent, size + 1)[:size, :size]
+    table[pairs["a"].to_numpy(), pairs["b"].to_numpy()] += pairs["n"].to_numpy()
+    return table
+
+
 @dataclass
 class ClassModel:
-    counts: DataFrame  # (word, n) of all training words
+    counts: DataFrame  # (word, n, class) of all training words
     tokens: int
     distinct: int
     frequent: dict[bytes, int]  # number of each frequent word, most frequent first
@@ -139,27 +268,39 @@ class ClassModel:
     log_share: np.ndarray  # log10 of what a word's count is divided by, for each class
 
 
-def train_class_model(docs: DataFrame, text_col: str = "text", clustered_words: int = CLUSTERED_WORDS,
-                      classes: int = CLASSES, shared_words: int = SHARED_WORDS) -> ClassModel:
-    """Count the whole corpus and cluster its ``clustered_words`` most frequent words."""
+def train_class_model(docs: DataFrame, text_col: str = "text", clustered_words: int | None = None,
+                      classes: int | None = None, shared_words: int = SHARED_WORDS) -> ClassModel:
+    """Count the whole corpus, cluster its ``clustered_words`` most frequent words and let the others join them.
+
+    Both numbers grow with the vocabulary unless given.
+    """
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = stored(count_words(texts), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(shared_words).collect()
-    frequent = {bytes(r["word"]): i for i, r in enumerate(top)}
-    clustered = min(clustered_words, len(top))
+    counted = stored(count_words(texts), "word-counts")
+    tokens, distinct, often = counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= OFTEN)).first()
+    classes = classes or max(CLASSES, round(often ** (1 / 3)))
+    most = lambda table, n: table.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(n).collect()
+    head = most(counted, clustered_words or max(CLUSTERED_WORDS, CLUSTERED_PER_CLASS * classes))
     # Numbers in the table of pairs: the clustered words, the end, all other words.
-    pairs = count_pairs(texts, {**dict(list(frequent.items())[:clustered]), END: clustered})
+    pairs = count_pairs(texts, {**{bytes(r["word"]): i for i, r in enumerate(head)}, END: len(head)}, len(head) + 2)
     of = exchange(pairs, classes)
-    n_classes, other = of[-1] + 1, of[-1]
+    n_classes, other = int(of[-1]) + 1, int(of[-1])
     member = np.eye(n_classes)[of]
-    table = member.T @ pairs @ member
+    clustered = [(r["word"], r["n"], int(c)) for r, c in zip(head, of)]
+    ends = [(bytearray(END), int(pairs[:, -2].sum()), other - 1)] if tokens else []
+    neighbours = count_neighbours(texts, {**{bytes(w): c for w, _, c in clustered}, END: other - 1}, n_classes)
+    counts = stored(join_classes(neighbours, member.T @ pairs @ member).union(
+        texts.sparkSession.createDataFrame(clustered + ends, "word binary, n bigint, class int")), "word-classes")
+    top = most(counts, shared_words)
+    frequent = {bytes(r["word"]): i for i, r in enumerate(top)}
+    table = count_class_pairs(texts, counts, {**{bytes(r["word"]): r["class"] for r in top}, END: other - 1}, n_classes)
     totals = table.sum(axis=0)
-    # Words outside the clustered ones may be new, so their class leaves room for one more.
-    share = np.where(np.arange(n_classes) == other, totals + ADDED * (distinct - clustered), totals)
+    # Words without a class of their own may be new, so their class leaves room for one more.
+    without = distinct - counts.where((F.col("class") < other - 1)).count()
+    share = np.where(np.arange(n_classes) == other, totals + ADDED * without, totals)
     return ClassModel(
         counts, tokens, distinct, frequent, np.array([r["n"] for r in top], float),
-        np.r_[of[:clustered], np.full(len(top) - clustered, other)].astype(np.int64),
+        np.array([r["class"] for r in top], np.int64),
         np.log10((table + ADDED) / (table.sum(axis=1, keepdims=True) + ADDED * n_classes)),
         np.log10(np.maximum(share, ADDED)))
 
@@ -181,40 +322,55 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts, word_class, log_transition, log_share = shared.value
         clustered = np.append(word_class != other, False)
-        # One more entry for words that are not frequent; their counts are added later.
+        # One more entry for words that are not frequent; their counts and classes are added later.
         classes = np.append(word_class, other)
         smoothed = np.append(np.log10(counts + ADDED), 0.0)
-        emission = np.append(np.where(clustered[:-1], np.log10(counts), smoothed[:-1]), 0.0) - log_share[classes]
+        emission = np.append(np.where(clustered[:-1], np.log10(counts), smoothed[:-1]) - log_share[word_class], 0.0)
         for batch in batches:
             rows = []
             for text in texts_of(batch.column(1)):
-                words = words_of(text)[:-1]
-                codes = np.fromiter(map(frequent.get, words, repeat(len(counts))), np.int64, len(words))
-                path = np.r_[end_class, classes[codes], end_class]
-                rare = [words[i] for i in np.flatnonzero(codes == len(counts))]
-                rows.append((len(words) + 1, len(words) - len(rare), smoothed[codes].sum(),
-                             log_transition[path[:-1], path[1:]].sum() + emission[codes].sum(), rare))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+                words = words_of(text)
+                codes = np.fromiter(map(frequent.get, words[:-1], repeat(len(counts))), np.int64, len(words) - 1)
+                path = np.r_[classes[codes], end_class]
+                known = np.r_[codes < len(counts), True]
+                before = np.r_[end_class, path[:-1]]
+                steps = log_transition[before, path][known & np.r_[True, known[:-1]]]
+                rows.append((len(words), int(known[:-1].sum()), smoothed[codes].sum(), steps.sum() + emission[codes].sum(),
+                             *rare_among(words, known, path)))
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()),
+                     pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "n_tokens", "known", "logs", "path", "rare"])
+                names=["doc_id", "n_tokens", "known", "logs", "path", "rare", "before", "after"])
+
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *_, log_transition, log_share = shared.value
+        for batch in batches:
+            n, kind, before, after = (pc.fill_null(batch.column(i), 0).to_numpy(zero_copy_only=False) for i in range(1, 5))
+            smoothed = np.log10(n + ADDED)
+            path = np.where(kind == other, smoothed, np.log10(np.maximum(n, 1))) - log_share[kind]
+            path += log_transition[before, kind] + np.where(after < 0, 0, log_transition[kind, after])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(smoothed), pa.array(path)],
+                names=["row", "known", "logs", "path"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     partial = stored(rows.mapInArrow(
-        score, f"doc_id {kind}, n_tokens bigint, known bigint, logs double, path double, rare array<binary>",
+        score, f"doc_id {kind}, n_tokens bigint, known bigint, logs double, path double, rare array<binary>, "
+        "before array<int>, after array<int>",
     ).withColumn("row", F.monotonically_increasing_id()), "lm-partial-scores")
-    rare = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_logs"))
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
+    rare = with_classes(partial.select("row", "rare", "before", "after"), model.counts, other).mapInArrow(
+        score_rare, "row bigint, known bigint, logs double, path double").groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"), F.sum("path").alias("rare_path"))
     end_log = float(np.log10(ends + ADDED))
     room = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return partial.drop("rare").join(rare, "row", "left").select(
+    return partial.drop("rare", "before", "after").join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        (F.col("logs") + rare_logs + end_log - F.col("n_tokens") * room).alias("base_score"),
-        (F.col("path") + rare_logs).alias("score"))
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * room).alias("base_score"),
+        (F.col("path") + F.coalesce("rare_path", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,27 @@ def test_exchange_finds_planted_classes():
     assert len(set(zip(kind, of[:40]))) == 2 and list(of[40:]) == [2, 3]
 
 
+def test_words_outside_the_head_join_its_classes(spark):
+    # Texts made up for the test: a name is followed by a verb and a verb by a name, also the less frequent ones.
+    names, verbs = [[f"{kind}{i}" for i in range(12)] for kind in ("name", "verb")]
+    rng = np.random.default_rng(3)
+    pick = lambda words: words[min(int(rng.exponential(3)), 11)]
+    rows = [(i, " ".join(pick(k) for _ in range(6) for k in (names, verbs))) for i in range(400)] + [(-1, "once")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = Counter(t for _, text in rows for t in tokens(text))
+    scores = []
+    for shared_words in (5, 1000):
+        model = train_class_model(docs, clustered_words=4, classes=2, shared_words=shared_words)
+        of = {bytes(r["word"]).decode(): (r["n"], r["class"]) for r in model.counts.collect()}
+        assert {w: n for w, (n, _) in of.items()} == {w or "": n for w, n in counts.items()}
+        assert all(of[w][1] == of[k[0]][1] for k in (names, verbs) for w in k if counts[w] >= 5)
+        assert of["name0"][1] != of["verb0"][1] and of["once"][1] == 3
+        new = spark.createDataFrame(rows + [(-2, "name9 verb9 unseen verb8 name8"), (-3, "unseen")], docs.schema)
+        scores.append({r.doc_id: r.score for r in score_texts(new, model).collect()})
+    # What is sent to every task changes no score.
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in scores[1])
+
+
 def test_classes_help_on_held_out_documents(spark):
     found = document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out")
     base, score, rows = found.agg(F.sum("base_score"), F.sum("score"), F.count("*")).first()
