@@ -179,3 +179,24 @@ def test_neighbour_blocks_do_not_change_the_result(spark):
     whole = {r[0]: r[1] for r in knn_regress(points, asked, ["x"], "y").collect()}
     split = {r[0]: r[1] for r in knn_regress(points, asked, ["x"], "y", block_rows=7).collect()}
     assert len(whole) == 40 and whole == split
+
+
+def test_neighbour_search_skips_most_rows(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(30, 4)) * 20
+    points = np.round(centres[rng.integers(0, 30, 6000)] + rng.normal(size=(6000, 4)), 3)
+    points[:2000] = points[0]  # one place holds a third of all rows
+    y, ids = rng.normal(size=6000), rng.permutation(6000) + 10**17
+    asked = np.vstack([points[rng.integers(0, 6000, 200)], rng.normal(size=(20, 4)) * 60, points[:1] + 0.001])
+    names = ["a", "b", "c", "d"]
+    train = spark.createDataFrame([(int(i), float(t), *map(float, p)) for i, t, p in zip(ids, y, points)], "id long, y double, " + ", ".join(f"{n} double" for n in names))
+    requests = spark.createDataFrame([(i, *map(float, q)) for i, q in enumerate(asked)] + [(999, None, 0.0, 0.0, 0.0)],
+                                     "request_id long, " + ", ".join(f"{n} double" for n in names))
+    for block_rows in (50_000, 50):
+        found = {r["request_id"]: r for r in knn_regress(train, requests, names, "y", block_rows=block_rows).collect()}
+        assert found.keys() == set(range(len(asked)))
+        for i, q in enumerate(asked):
+            nearest = np.lexsort((ids, np.round(((points - q) ** 2).sum(axis=1), 10)))[:5]
+            assert math.isclose(found[i]["prediction"], y[nearest].mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert sum(r["compared"] for r in found.values()) < 0.1 * len(asked) * len(points)
+    assert knn_regress(train.limit(0), requests, names, "y").count() == 0
