@@ -1,9 +1,13 @@
-"""Category lists, and fitted trees as column expressions."""
+"""Category lists, fitted trees as column expressions, and numeric columns as NumPy blocks."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +50,21 @@ def tree_expression(debug_string: str, features: list[Column]) -> Column:
         return F.when(features[feature] <= F.lit(threshold), left).otherwise(right)
 
     return parse()
+
+
+def number_blocks(df: DataFrame, columns: list[Column], partitions: int) -> RDD:
+    """The columns as one NumPy matrix of doubles per partition; they reach Python in Arrow batches."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.column_stack([column.to_numpy(zero_copy_only=False) for column in b.columns]) for b in batches if b.num_rows]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], names=["block"])
+
+    width = len(columns)
+    rows = df.select(*(c.cast("double").alias(f"c{i}") for i, c in enumerate(columns))).repartition(partitions)
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+
+
+def added_up(parts: RDD, add: Callable) -> object:
+    """The sum of one value per partition. Many are added on the executors first, so the driver gets few."""
+    return parts.treeReduce(add, depth=1 if parts.getNumPartitions() <= 64 else 2)

@@ -23,8 +23,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -48,6 +46,7 @@ from staysight.functions.scoring import decode_code, median_absolute_error, posi
 from staysight.models.boosting import AdaBoostR2, AdaBoostR2Model, SoftmaxBoosting, SoftmaxBoostingModel
 from staysight.models.kernel import KernelSVM, KernelSVMModel
 from staysight.models.neighbours import knn_regress
+from staysight.models.perceptron import Perceptron, PerceptronModel
 from staysight.models.prep import sorted_labels
 from staysight.sources.publish import stored_step
 
@@ -158,8 +157,8 @@ class PropertyTypeModel:
     name = "property_type"
     features = ["price", "accommodates", "bedrooms", "bathrooms", "review_scores_rating", "neighbourhood_code"]
 
-    def __init__(self, trees=FOREST_TREES, rounds=BOOSTING_ROUNDS, depth=FOREST_DEPTH, mlp_iter=1000):
-        self.trees, self.rounds, self.depth, self.mlp_iter = trees, rounds, depth, mlp_iter
+    def __init__(self, trees=FOREST_TREES, rounds=BOOSTING_ROUNDS, depth=FOREST_DEPTH, mlp_rounds=40):
+        self.trees, self.rounds, self.depth, self.mlp_rounds = trees, rounds, depth, mlp_rounds
 
     def _inputs(self, df: DataFrame) -> DataFrame:
         return df.withColumn("neighbourhood_code", code_of("neighbourhood_cleansed", self.neighbourhoods))
@@ -191,9 +190,7 @@ class PropertyTypeModel:
             ).fit(rows)
 
         def perceptron():
-            return MultilayerPerceptronClassifier(
-                layers=[len(fcols), 64, 32, k], maxIter=self.mlp_iter, tol=1e-4, seed=SEED
-            ).fit(rows)
+            return Perceptron(hidden=(64, 32), rounds=self.mlp_rounds, seed=SEED).fit(rows, fcols, "label", k)
 
         with ThreadPoolExecutor(2) as pool:
             f_forest, f_mlp = pool.submit(forest), pool.submit(perceptron)
@@ -207,11 +204,10 @@ class PropertyTypeModel:
         fcols = [f"f{i}" for i in range(len(self.features))]
         x = self._scaled(df).withColumn("features", array_to_vector(F.array(*fcols)))
         x = self.forest.setProbabilityCol("_p_rf").setPredictionCol("_pred_rf").setRawPredictionCol("_raw_rf").transform(x)
-        x = self.mlp.setProbabilityCol("_p_nn").setPredictionCol("_pred_nn").setRawPredictionCol("_raw_nn").transform(x)
-        x = self.gbm.transform(x, "_p_gb")
+        x = self.gbm.transform(self.mlp.transform(x, "_p_nn"), "_p_gb")
         from staysight.models.vote import soft_vote_columns
 
-        idx, conf = soft_vote_columns([vector_to_array("_p_rf"), vector_to_array("_p_nn"), F.col("_p_gb")])
+        idx, conf = soft_vote_columns([vector_to_array("_p_rf"), F.col("_p_nn"), F.col("_p_gb")])
         return x.select(
             *df.columns,
             decode_code(idx, self.labels).alias("predicted_property_type"),
@@ -230,10 +226,9 @@ class PropertyTypeModel:
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
         self.forest.write().overwrite().save(f"{path}/forest")
-        self.mlp.write().overwrite().save(f"{path}/mlp")
         meta = {
             "neighbourhoods": self.neighbourhoods, "labels": self.labels, "prep": self.prep.to_dict(),
-            "gbm": self.gbm.to_json(),
+            "gbm": self.gbm.to_json(), "mlp": self.mlp.to_json(),
         }
         _write_meta(path, meta, spark)
 
@@ -245,8 +240,8 @@ class PropertyTypeModel:
         m.neighbourhoods, m.labels = meta["neighbourhoods"], meta["labels"]
         m.prep = NumericPrep.from_dict(meta["prep"])
         m.gbm = SoftmaxBoostingModel.from_json(meta["gbm"])
+        m.mlp = PerceptronModel.from_json(meta["mlp"])
         m.forest = RandomForestClassificationModel.load(f"{path}/forest")
-        m.mlp = MultilayerPerceptronClassificationModel.load(f"{path}/mlp")
         return m
 
 

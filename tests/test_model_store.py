@@ -24,7 +24,7 @@ from staysight.plans.retrain import retrain_after_scrapes
 from staysight.sources.tables import load_listings, load_requests
 
 SMALL = {
-    "property_type": lambda: PropertyTypeModel(trees=5, rounds=3, mlp_iter=20),
+    "property_type": lambda: PropertyTypeModel(trees=5, rounds=3, mlp_rounds=3),
     "price": lambda: PriceModel(trees=5),
     "superhost": SuperhostModel,
     "booking_rate": BookingRateModel,

@@ -13,6 +13,7 @@ from staysight.models.boosting import AdaBoostR2Model, SoftmaxBoosting
 from staysight.models.forecast import forecast_backtest, forecast_new_listings
 from staysight.models.kernel import KernelSVM
 from staysight.models.neighbours import cell_knn_regress, knn_regress
+from staysight.models.perceptron import Perceptron, PerceptronModel, loss_gradient
 from staysight.models.vote import soft_vote_columns
 from staysight.plans.pipelines import NumericPrep, code_of, one_hot
 
@@ -114,6 +115,20 @@ def test_softmax_boosting_learns_separable_classes(spark):
     assert acc > 0.85 and np.allclose(probs.sum(axis=1), 1.0)
 
 
+def test_boosting_grows_the_same_trees_however_histograms_are_summed(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 2))
+    df = spark.createDataFrame([(*map(float, r), int(r[0] > 0) + int(r[1] > 0.5)) for r in x], "a double, b double, label int")
+    fits = {}
+    for name, settings in {"one task": {}, "exchange": {"least_rows": 300}, "jobs": {"most_exchanging": 0}}.items():
+        spark.sparkContext.setJobGroup(name, name)
+        model = SoftmaxBoosting(rounds=6, rounds_per_job=3, **settings).fit(df, ["a", "b"], "label", 3)
+        fits[name] = model.probabilities_np(x), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    assert all(np.allclose(fits["one task"][0], probabilities, atol=1e-4) for probabilities, _ in fits.values())
+    assert fits["exchange"][1] < fits["jobs"][1] and fits["exchange"][1] <= 12
+    assert (fits["exchange"][0].argmax(axis=1) == (x[:, 0] > 0).astype(int) + (x[:, 1] > 0.5)).mean() > 0.95
+
+
 def test_kernel_svm_separates_rings(spark):
     rng = np.random.default_rng(5)
     rows = []
@@ -200,3 +215,28 @@ def test_neighbour_search_skips_most_rows(spark):
             assert math.isclose(found[i]["prediction"], y[nearest].mean(), rel_tol=1e-9, abs_tol=1e-12)
         assert sum(r["compared"] for r in found.values()) < 0.1 * len(asked) * len(points)
     assert knn_regress(train.limit(0), requests, names, "y").count() == 0
+
+
+def test_perceptron_gradient_matches_differences():
+    rng, sizes = np.random.default_rng(2), [3, 5, 4, 3]
+    flat = rng.normal(size=3 * 5 + 5 + 5 * 4 + 4 + 4 * 3 + 3)
+    x, labels = rng.normal(size=(7, 3)), rng.integers(0, 3, 7)
+    gradient = loss_gradient(flat, sizes, x, labels, 0.0)[1]
+    for i in range(len(flat)):
+        step = np.eye(len(flat))[i] * 1e-6
+        difference = loss_gradient(flat + step, sizes, x, labels, 0.0)[0] - loss_gradient(flat - step, sizes, x, labels, 0.0)[0]
+        assert math.isclose(difference / 2e-6 / len(x), gradient[i], abs_tol=1e-6)
+
+
+def test_perceptron_learns_a_ring_in_few_jobs(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 2))
+    inside = (points ** 2).sum(axis=1) < 1.2  # no straight line separates the classes
+    rows = spark.createDataFrame([(*map(float, p), int(i)) for p, i in zip(points, inside)], "a double, b double, label int")
+    spark.sparkContext.setJobGroup("perceptron", "fit")
+    model = Perceptron(hidden=(16, 8), rounds=25).fit(rows, ["a", "b"], "label", 2)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("perceptron"))
+    again = PerceptronModel.from_json(model.to_json()).transform(rows, "p")
+    right = again.agg(F.avg(((F.col("p")[1] > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
+    assert right > 0.97 and jobs < 40
+    assert Perceptron().fit(rows.limit(0), ["a", "b"], "label", 2).transform(rows.limit(3), "p").count() == 3

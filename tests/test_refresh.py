@@ -11,7 +11,7 @@ from staysight.sources.publish import read_published
 from staysight.sources.tables import load_listings
 
 SMALL = {
-    "property_type": {"trees": 3, "rounds": 2, "mlp_iter": 5},
+    "property_type": {"trees": 3, "rounds": 2, "mlp_rounds": 2},
     "price": {"trees": 3},
     "response_time": {"rounds": 2},
     "availability": {"rounds": 2},
