@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staysight.llm.workspace import texts_of
 
@@ -136,8 +137,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 [kept, pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], names=["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*keep).alias("row"), *([] if text_col in keep else [F.col(text_col).alias("text")]))
-    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    kept = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in keep))
+    rows = docs.select(kept.alias("row"), *([] if text_col in keep else [F.col(text_col).alias("text")]))
+    return rows.mapInArrow(predict, T.StructType([
+        rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 
 def drop_undetermined(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staysight.llm.tokenizer import default_rank_file, encode, load_encoding
+from staysight.llm.tokenizer import default_rank_file, encode_with_added, load_encoding
 from staysight.llm.workspace import stored, texts_of
 
 SEQUENCE_LENGTH = 1024
+SENT_TOGETHER = 1 << 20  # bytes of ids that a task holds before it hands them on
 
 
 def encode_documents(docs: DataFrame, rank_file: str, end_id: int = 0, id_col: str = "doc_id",
@@ -28,17 +29,27 @@ def encode_documents(docs: DataFrame, rank_file: str, end_id: int = 0, id_col: s
     """One row per document: its ids (little-endian unsigned 32-bit, ``end_id`` last) and its place in its task."""
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, before = load_encoding(rank_file), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [np.array([*encode(encoding, text), end_id], "<u4") for text in texts_of(batch.column(1))]
-            counts = np.array([len(x) for x in ids], np.int64)
+        encoding, task, before = load_encoding(rank_file, with_added=True), TaskContext.get().partitionId(), 0
+
+        def encoded(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
+            counts = np.array([len(x) // 4 for x in ids], np.int64)
             starts = before + np.cumsum(counts) - counts
-            before += int(counts.sum())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(counts),
-                 pa.array(np.full(len(ids), task, np.int32)), pa.array(starts)],
+            return pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(ids, pa.binary()), pa.array(counts), pa.array(np.full(len(ids), task, np.int32)), pa.array(starts)],
                 names=["doc_id", "ids", "doc_tokens", "task", "start_in_task"])
 
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            ids, first, size = [], 0, 0
+            for place, text in enumerate(texts_of(batch.column(1))):
+                ids.append(encode_with_added(encoding, text).tobytes() + end)
+                size += len(ids[-1])
+                if size > SENT_TOGETHER:
+                    yield encoded(batch.column(0).slice(first, len(ids)), ids)
+                    ids, first, before, size = [], place + 1, before + size // 4, 0
+            yield encoded(batch.column(0).slice(first, len(ids)), ids)
+            before += size // 4
+
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(
@@ -50,7 +61,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, length: int =
     """Place every document in sequences of ``length`` tokens; one row per piece of a document.
 
     ``start`` counts the document's tokens before the piece, ``offset`` the sequence's. ``ids`` holds the
-    piece's tokens as little-endian unsigned 32-bit numbers. A null or empty text is its end token alone.
+    piece's tokens as little-endian unsigned 32-bit numbers. The tokenizer's added tokens are recognised in texts. A null or empty text is its end token alone.
     Repeated rows are packed once each, rows without an id too; no rows give no pieces. The order of
     documents follows the input's partitions. Other columns of ``docs`` are ignored.
     """

@@ -8,6 +8,7 @@ What only a few sites show holds for those sites alone: one site's block says no
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -25,6 +26,7 @@ LISTED_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+MIN_URLS = 5  # no rule rests on fewer labelled URLs
 SEVERAL_SITES = 3  # a rule seen on so many sites holds for all
 BLOCKED = "blocked"  # the label's item; no URL token is without a prefix
 
@@ -67,19 +69,44 @@ def with_listed_rule(urls: DataFrame, rules: Sequence[tuple[str, str]] = LISTED_
     return parsed.withColumns({"rule": rule, "listed": verdict})
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> DataFrame:
+def tokens_that_go_together(labelled: DataFrame, least: int) -> DataFrame:
+    """(item, tokens) for the tokens of at least ``least`` blocked URLs; tokens of exactly the same URLs form one item.
+
+    Without this, a long query string that recurs would yield a rule for every subset of its fields.
+    """
+    address = F.xxhash64("url", "blocked")
+    found = labelled.select("blocked", address.alias("address"), F.explode(url_tokens(F.col("url"))).alias("token"))
+    marks = found.groupBy("token").agg(
+        F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"), F.bit_xor("address").alias("mixed"),
+        F.sum(F.col("address").cast("decimal(20,0)")).alias("total")).where(F.col("n_blocked") >= least)
+    return marks.groupBy("n", "mixed", "total").agg(F.sort_array(F.collect_list("token")).alias("tokens")).select(
+        F.col("tokens")[0].alias("item"), "tokens")
+
+
+def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, min_urls: int = MIN_URLS) -> DataFrame:
     """Token combinations that imply blocking, from rows (url, blocked): rule_id, tokens, confidence, support, sites.
 
-    Combinations below the support (share of all rows) or confidence (share of blocked rows among those that
-    have the tokens) are pruned. ``sites`` are those of the blocked rows, null for several: such a rule holds anywhere.
+    A URL has the combination if it has one of each list in ``tokens``: those in a list always occur together, so the
+    labels can't tell which of them matters. Combinations below the support (share of all different URLs, and at least
+    ``min_urls`` of them) or confidence (share of blocked URLs among those that have the tokens) are pruned. ``sites``
+    are those of the blocked URLs, null for several: such a rule holds anywhere.
     """
-    items = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
-        F.when(F.col("blocked"), F.array_append(url_tokens(F.col("url")), BLOCKED)).otherwise(
-            url_tokens(F.col("url"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = stored(model.associationRules.where(F.array_contains("consequent", BLOCKED)).select(
-        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.array_sort("antecedent").alias("tokens"),
-        "confidence", "support"), "url-combinations")
+    labelled = stored(labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select("url", "blocked").distinct(), "url-labels")
+    least = max(min_urls, math.ceil(min_support * labelled.count()))
+    items = stored(tokens_that_go_together(labelled, least), "url-items")
+    baskets = labelled.withColumn("token", F.explode(url_tokens(F.col("url")))).join(
+        items.select("item", F.explode("tokens").alias("token")), "token").groupBy("url", "blocked").agg(
+        F.collect_set("item").alias("items")).select(
+        F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items"))
+    baskets = stored(baskets, "url-baskets")
+    count = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / count), minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.array_contains("consequent", BLOCKED)).select(
+        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.explode("antecedent").alias("item"), "confidence",
+        (F.col("support") * count).alias("urls")).join(items, "item").groupBy("rule_id").agg(
+        F.sort_array(F.collect_list("tokens")).alias("tokens"), F.first("confidence").alias("confidence"),
+        (F.first("urls") / max(1, labelled.count())).alias("support"))
+    rules = stored(rules, "url-combinations")
     seen = rule_matches(labelled.where("blocked").select("url"), rules).select("rule_id", "site").distinct()
     sites = seen.groupBy("rule_id").agg(
         F.when(F.count("*") < SEVERAL_SITES, F.array_distinct(F.array(F.min("site"), F.max("site")))).alias("sites"))
@@ -87,21 +114,22 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: f
 
 
 def rule_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """(url, site, rule_id) for the distinct ones of ``urls`` (url) and each rule whose tokens they all contain."""
+    """(url, site, rule_id) for the distinct ones of ``urls`` (url) and each rule of which they have all tokens."""
     posted = urls.where("url IS NOT NULL").distinct().withColumns(
         {"url_tokens": url_tokens(F.col("url")), "site": url_site(F.col("url"))}).withColumn("token", F.explode("url_tokens"))
     frequency = posted.groupBy("token").agg(F.count("*").alias("n"))
-    by_token = rules.select("rule_id", "tokens", F.explode("tokens").alias("token")).join(frequency, "token", "left")
-    index = by_token.groupBy("rule_id").agg(
-        F.min(F.struct("n", "token"))["token"].alias("token"), F.first("tokens").alias("tokens"))
-    # The support bounds the number of rules, whatever the number of URLs.
-    return posted.join(F.broadcast(index), "token").where(
-        F.size(F.array_except("tokens", "url_tokens")) == 0).select("url", "site", "rule_id")
+    # A rule is entered under the one of its lists whose tokens are rarest.
+    lists = rules.select("rule_id", F.explode("tokens").alias("one_of")).withColumn("token", F.explode("one_of")).join(
+        frequency, "token", "left").groupBy("rule_id", "one_of").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    rarest = lists.groupBy("rule_id").agg(F.min(F.struct("n", "one_of"))["one_of"].alias("one_of"))
+    index = rarest.join(rules, "rule_id").select("rule_id", "tokens", F.explode("one_of").alias("token"))
+    return posted.join(index, "token").where(
+        F.forall("tokens", lambda one_of: F.arrays_overlap(one_of, F.col("url_tokens")))).select("url", "site", "rule_id").distinct()
 
 
 def urls_with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct ones of ``urls`` (url) that contain all tokens of a mined rule that holds for their site."""
-    return rule_matches(urls, rules).join(F.broadcast(rules.select("rule_id", "sites")), "rule_id").where(
+    return rule_matches(urls, rules).join(rules.select("rule_id", "sites"), "rule_id").where(
         F.col("sites").isNull() | F.array_contains("sites", F.col("site"))).select("url").distinct()
 
 

@@ -156,10 +156,12 @@ def page_captures(captures: DataFrame) -> DataFrame:
     pages = stored(pages, "warc-captures")
     originals = pages.where("record_type = 'response'").select(
         F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
-    revisit = F.col("record_type") == "revisit"
-    return pages.join(originals, "original", "left").select(
-        "page_id", F.when(revisit, F.col("stated_bytes")).otherwise(F.col("read_bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("stated_sha1")).otherwise(F.col("read_sha1")).alias("payload_digest"), "record_type", "refers_to")
+    # Only revisits have an original, so only they are joined.
+    revisits = pages.where("record_type = 'revisit'").join(originals, "original", "left").select(
+        "page_id", F.col("stated_bytes").alias("payload_bytes"), F.col("stated_sha1").alias("payload_digest"), "record_type", "refers_to")
+    return pages.where("record_type <> 'revisit'").select(
+        "page_id", F.col("read_bytes").alias("payload_bytes"), F.col("read_sha1").alias("payload_digest"), "record_type",
+        F.lit(None).cast("bigint").alias("refers_to")).unionByName(revisits)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

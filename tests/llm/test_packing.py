@@ -19,6 +19,7 @@ def reference_ids(text):
 def test_pieces_rebuild_every_document(spark):
     # Texts made up for the test.
     rows = [(1, "It's a test, isn't it?\n\n  Ünïcode 漢字 🎉"), (2, None), (3, ""), (None, "no id"), (4, "repeated"), (4, "repeated"),
+            (8, "<|endoftext|>a <|endoftext|> b<|endoftext|>"), (9, "<|endoftext|>" + "word  " * 30_000 + "<|endoftext|>\n"),
             (5, "many words " * 3000), (6, "x" * 50_000), (7, " " * 150_000 + "end")] + [(i, f"doc {i} " * i) for i in range(10, 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit(3)).repartition(5)
     pieces = pack_documents(docs).cache()

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import itertools
+import random
+
 from pyspark.sql import functions as F
 
-from staysight.llm.url_rules import judge_urls, mine_rules, url_site, urls_with_rule
+from staysight.llm.url_rules import judge_urls, mine_rules, url_site, url_tokens, urls_with_rule
 
 # Addresses made up for the test.
 EXPECTED = {
@@ -37,8 +40,8 @@ def test_mined_rules_match_brute_force(spark):
     urls = [(f"http://s{i}.example/{'ads' if i % 3 == 0 else 'news'}/{i}{'?ref=1' if i % 2 else ''}", i % 3 == 0 and i % 2 == 1)
             for i in range(120)]
     rules = mine_rules(spark.createDataFrame(urls, "url string, blocked boolean"), 0.1, 0.9).cache()
-    wanted = [set(r.tokens) for r in rules.collect()]
-    assert {"path:ads", "field:ref"} in wanted and {"path:ads"} not in wanted
+    wanted = [sorted(r.tokens) for r in rules.collect()]
+    assert [["field:ref"], ["path:ads"]] in wanted and [["path:ads"]] not in wanted
     new = ["http://z.example/ads/7?ref=2", "http://z.example/ads/7", "http://z.example/news/?ref=2", "http://other/ads?a=1&ref", None]
     found = urls_with_rule(spark.createDataFrame([(u,) for u in new + new], "url string"), rules)
     assert sorted(r.url for r in found.collect()) == [new[3], new[0]]
@@ -69,3 +72,36 @@ def test_sites(spark):
     hosts = {"www.Example.org:80": "example.org", "u@m.shop.co.uk": "shop.co.uk", "10.0.0.12": "10.0.0.12", "localhost": "localhost"}
     urls = spark.createDataFrame([(f"http://{h}/a.b", s) for h, s in hosts.items()], "url string, site string")
     assert urls.where(url_site(F.col("url")) != F.col("site")).count() == 0
+
+
+def test_agrees_with_trying_every_combination(spark):
+    # Addresses made up for the test.
+    pick = random.Random(7)
+    address = lambda: "http://{}.example/{}/{}?{}".format(
+        pick.choice("abcd"), pick.choice(["ads", "news"]), pick.choice(["x", "y"]), "&".join(f"{f}=1" for f in "pqr" if pick.random() < 0.5))
+    labelled = {url: "ads" in url and "p=" in url or pick.random() < 0.15 for url in (address() for _ in range(90))}
+    table = spark.createDataFrame(list(labelled.items()), "url string, blocked boolean")
+    new = sorted({address() for _ in range(60)} | set(labelled))
+    of = {r.url: set(r.tokens) for r in spark.createDataFrame([(u,) for u in new], "url string").select("url", url_tokens(F.col("url")).alias("tokens")).collect()}
+    site = lambda url: url[7:].split("/")[0]
+    expected, least = set(), max(5, 0.05 * len(labelled))
+    tokens = sorted(set().union(*(of[u] for u in labelled)))
+    for size in range(1, 6):
+        for combination in map(set, itertools.combinations(tokens, size)):
+            having = [u for u in labelled if combination <= of[u]]
+            blocked = [u for u in having if labelled[u]]
+            if len(blocked) >= least and len(blocked) >= 0.8 * len(having):
+                sites = {"example" if site(u) == "example" else ".".join(site(u).split(".")[-2:]) for u in blocked}
+                expected |= {u for u in new if combination <= of[u] and (len(sites) >= 3 or ".".join(site(u).split(".")[-2:]) in sites)}
+    rules = mine_rules(table, 0.05, 0.8)
+    found = urls_with_rule(spark.createDataFrame([(u,) for u in new], "url string"), rules)
+    assert expected and {r.url for r in found.collect()} == expected
+
+
+def test_long_queries_yield_few_rules(spark):
+    # Addresses made up for the test.
+    fields = "&".join(f"f{i}=1" for i in range(30))
+    labelled = [(f"http://a{i}.example/x?{fields}", True) for i in range(10)] + [(f"http://b{i}.example/y/{i}", False) for i in range(20)]
+    labelled += [("http://c.example/z?" + "&".join(f"g{i}=1" for i in range(30)), True)]
+    rules = mine_rules(spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert 0 < len(rules) < 10 and not any("field:g1" in one_of for r in rules for one_of in r.tokens)
