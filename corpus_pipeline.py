@@ -1,4 +1,8 @@
-"""Turn raw documents into packed token sequences, one stored stage after another."""
+"""Turn raw documents into packed token sequences, one stored stage after another.
+
+Null texts and texts without a letter are dropped first. Of repeated rows and equal texts one stays, and no documents
+give no pieces. All columns of the documents are kept up to the last stage.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staysight.llm.exact_dedup import drop_copies
 from staysight.llm.language_id import drop_undetermined
-from staysight.llm.packing import pack_documents, piece_checksums
+from staysight.llm.packing import pack_documents
 from staysight.llm.simhash import keep_first_of_near_duplicates
 from staysight.llm.workspace import stored
 
@@ -27,8 +31,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the remaining documents in sequences of 1024 tokens."""
-    return piece_checksums(pack_documents(docs))
+    """The pieces of the remaining documents, with their token ids, in sequences of 1024 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [
