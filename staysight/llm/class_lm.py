@@ -9,10 +9,11 @@ and the end of a text is a class of its own. Counts cover the whole corpus, and
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count as numbers_from, repeat
+from itertools import count as numbers_from
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ CLASSES = 48
 CLUSTERED_WORDS = 512
 CLUSTERED_PER_CLASS = 10
 # Counts of so many frequent words are sent to every task; the counts of all others are joined.
-SHARED_WORDS = 65_536
+SHARED_WORDS = 262_144
+# All words that occur often are also marked in a table of so many bits, whatever their number. Most of the others can
+# be told by it, and have their class without being looked up; more words only make it tell fewer.
+MARKED_BITS = 1 << 26
 COUNTED_TOGETHER = 200_000
 NEIGHBOURS_TOGETHER = 2_000_000
 
@@ -63,19 +67,50 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def mark_often(counts: DataFrame) -> bytes:
+    """The bits of all words that occur often; at most ``MARKED_BITS`` reach the driver."""
+    place = F.crc32("word") % MARKED_BITS
+    bit = F.expr(f"shiftleft(1L, cast(crc32(word) % {MARKED_BITS} % 64 AS int))")
+    found = counts.where(F.col("n") >= OFTEN).groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(MARKED_BITS // 64, np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks.astype("<i8").tobytes()
+
+
+def is_marked(marks: bytes, word: bytes) -> bool:
+    """True for every word that occurs often, and for few others."""
+    place = zlib.crc32(word) % MARKED_BITS
+    return bool(marks[place >> 3] >> (place & 7) & 1)
+
+
+class ClassOf(dict):
+    """Classes of frequent words; any other word has the class ``other`` if it isn't marked, and ``unknown`` if it is."""
+
+    def __init__(self, classes: dict[bytes, int], marks: bytes, other: int, unknown: int):
+        super().__init__(classes)
+        self.marks, self.other, self.unknown = marks, other, unknown
+
+    def __missing__(self, word: bytes) -> int:
+        return self.unknown if is_marked(self.marks, word) else self.other
+
+    def __reduce__(self):
+        return ClassOf, (dict(self), self.marks, self.other, self.unknown)
+
+
 def count_pairs(texts: DataFrame, numbers: dict[bytes, int], size: int) -> np.ndarray:
-    """How often each number's words follow another's; words without one share the last of ``size`` numbers.
+    """How often each number's words follow another's; words that ``numbers`` lacks share the last of ``size`` numbers.
 
     The texts are taken as one sequence each, starting after an end.
     """
+    numbers = numbers if isinstance(numbers, ClassOf) else ClassOf(numbers, bytes(MARKED_BITS // 8), size - 1, size - 1)
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
+        pairs, number_of = np.zeros(size * size, np.int64), shared.value.__getitem__
         for batch in batches:
             for text in texts_of(batch.column(0)):
                 words = words_of(text)
-                codes = np.fromiter(map(shared.value.get, words, repeat(size - 1)), np.int64, len(words))
+                codes = np.fromiter(map(number_of, words), np.int64, len(words))
                 np.add.at(pairs, np.r_[codes[-1], codes[:-1]] * size + codes, 1)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
@@ -133,26 +168,28 @@ def exchange(pairs: np.ndarray, classes: int, fixed: int = 2, rounds: int = 10)
     return of
 
 
-def count_neighbours(texts: DataFrame, classes: dict[bytes, int], size: int) -> DataFrame:
-    """Rows (word, slots, n) for words without a class: how often each class comes before and after them.
+def count_neighbours(texts: DataFrame, classes: dict[bytes, int], marks: bytes, size: int) -> DataFrame:
+    """Rows (word, found) for marked words without a class: how often each class comes before and after them.
 
-    Slots are the classes before, then those after; the last of the ``size`` classes is that of all words
-    without one. A word has several rows, which add up.
+    ``found`` holds pairs of 32-bit numbers, slot and count. Slots are the classes before, then those after; the last
+    of the ``size`` classes is that of all words without one. A word has several rows, which add up.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    shared = texts.sparkSession.sparkContext.broadcast((classes, marks))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def start() -> tuple[dict[bytes, int], list[np.ndarray]]:
-            return defaultdict(numbers_from(size).__next__, shared.value), [np.empty(0, np.int64)]
+            return defaultdict(numbers_from(size).__next__, shared.value[0]), [np.empty(0, np.int64)]
 
         def counted() -> pa.RecordBatch:
             keys, n = np.unique(np.concatenate(found), return_counts=True)
             word, slot = np.divmod(keys, 2 * size)
-            words = list(numbers)[len(shared.value):]
-            ends = pa.array(np.searchsorted(word, np.arange(len(words) + 1)), pa.int32())
+            words = list(numbers)[len(shared.value[0]):]
+            ends = np.searchsorted(word, np.arange(len(words) + 1))
+            entries = np.stack([slot, n], axis=1).astype("<i4")
+            kept = [i for i, x in enumerate(words) if is_marked(shared.value[1], x)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), *(pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (slot, n))],
-                names=["word", "slots", "n"])
+                [pa.array([words[i] for i in kept], pa.binary()),
+                 pa.array([entries[ends[i]:ends[i + 1]].tobytes() for i in kept], pa.binary())], names=["word", "found"])
 
         numbers, found = start()
         held = 0
@@ -171,14 +208,12 @@ def count_neighbours(texts: DataFrame, classes: dict[bytes, int], size: int) ->
                     held = 0
         yield counted()
 
-    return texts.mapInArrow(count, "word binary, slots array<int>, n array<int>")
+    return texts.mapInArrow(count, "word binary, found binary")
 
 
 def join_classes(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
-    """(word, n, class): the class that makes a word's neighbours likeliest, by the ``table`` of class pairs.
-
-    Words that don't occur often get the last class.
-    """
+    """(word, n, class) of words that occur often: the class that makes their neighbours likeliest, by the ``table`` of
+    class pairs."""
     size = len(table)
     smooth = table[:, :-2] + ADDED, table[:-2].T + ADDED
     fit = np.concatenate([np.log(x / x.sum(axis=0)) for x in smooth])  # slots x classes
@@ -191,14 +226,15 @@ def join_classes(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
             n = sums[:, 0].astype(np.int64)
             best = sums[:, 1:].argmax(axis=1) if len(sums) else n
             return pa.RecordBatch.from_arrays(
-                [words, pa.array(n), pa.array(np.where(n >= OFTEN, best, size - 1), pa.int32())], names=["word", "n", "class"])
+                [words, pa.array(n), pa.array(best, pa.int32())], names=["word", "n", "class"]).filter(pa.array(n >= OFTEN))
 
         for batch in batches:
             if not batch.num_rows:
                 continue
+            found = batch.column(1).to_pylist()
             slots = np.zeros((batch.num_rows, 2 * size))
-            row = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
-            slots[row, batch.column(1).flatten().to_numpy()] = batch.column(2).flatten().to_numpy()
+            entries = np.frombuffer(b"".join(found), "<i4").reshape(-1, 2)
+            slots[np.repeat(np.arange(batch.num_rows), [len(x) // 8 for x in found]), entries[:, 0]] = entries[:, 1]
             words = pa.concat_arrays([words, batch.column(0)])
             sums = np.concatenate([sums, np.c_[slots[:, :size].sum(axis=1), slots @ shared.value]])
             starts = np.flatnonzero(np.r_[True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)])
@@ -230,8 +266,10 @@ def with_classes(rare: DataFrame, counts: DataFrame, other: int) -> DataFrame:
         "row", "n", "class", F.when(F.col("before") < 0, previous).otherwise(F.col("before")).alias("before"), "after")
 
 
-def count_class_pairs(texts: DataFrame, counts: DataFrame, frequent: dict[bytes, int], size: int) -> np.ndarray:
-    """How often each class follows another. ``frequent`` has the classes of some words and the end, ``counts`` of all."""
+def count_class_pairs(texts: DataFrame, counts: DataFrame, frequent: dict[bytes, int], marks: bytes, size: int) -> np.ndarray:
+    """How often each class follows another. ``frequent`` has the classes of some words and the end, ``counts`` of all
+    that occur often."""
+    frequent = ClassOf(frequent, marks, size - 1, size)
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +277,8 @@ def count_class_pairs(texts: DataFrame, counts: DataFrame, frequent: dict[bytes,
             rows = []
             for text in texts_of(batch.column(0)):
                 words = words_of(text)
-                classes = np.fromiter(map(shared.value.get, words, repeat(-1)), np.int64, len(words))
-                rows.append(rare_among(words, classes >= 0, classes))
+                classes = np.fromiter(map(shared.value.__getitem__, words), np.int64, len(words))
+                rows.append(rare_among(words, classes < size, classes))
             columns = list(zip(*rows)) or [()] * 3
             kinds = (pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["rare", "before", "after"])
@@ -262,6 +300,7 @@ class ClassModel:
     tokens: int
     distinct: int
     frequent: dict[bytes, int]  # number of each frequent word, most frequent first
+    marks: bytes  # of the words that occur often
     frequent_counts: np.ndarray
     word_class: np.ndarray  # of each frequent word
     log_transition: np.ndarray
@@ -288,18 +327,22 @@ def train_class_model(docs: DataFrame, text_col: str = "text", clustered_words:
     member = np.eye(n_classes)[of]
     clustered = [(r["word"], r["n"], int(c)) for r, c in zip(head, of)]
     ends = [(bytearray(END), int(pairs[:, -2].sum()), other - 1)] if tokens else []
-    neighbours = count_neighbours(texts, {**{bytes(w): c for w, _, c in clustered}, END: other - 1}, n_classes)
-    counts = stored(join_classes(neighbours, member.T @ pairs @ member).union(
-        texts.sparkSession.createDataFrame(clustered + ends, "word binary, n bigint, class int")), "word-classes")
+    marks = mark_often(counted)
+    neighbours = count_neighbours(texts, {**{bytes(w): c for w, _, c in clustered}, END: other - 1}, marks, n_classes)
+    assigned = texts.sparkSession.createDataFrame(clustered + ends, "word binary, n bigint, class int")
+    often = stored(join_classes(neighbours, member.T @ pairs @ member).union(assigned), "word-classes")
+    # The remaining words share the last class.
+    seldom = counted.where((F.col("n") < OFTEN) & (F.length("word") > 0)).join(F.broadcast(assigned), "word", "left_anti")
+    counts = often.union(seldom.withColumn("class", F.lit(other)))
     top = most(counts, shared_words)
     frequent = {bytes(r["word"]): i for i, r in enumerate(top)}
-    table = count_class_pairs(texts, counts, {**{bytes(r["word"]): r["class"] for r in top}, END: other - 1}, n_classes)
+    table = count_class_pairs(texts, counts, {**{bytes(r["word"]): r["class"] for r in top}, END: other - 1}, marks, n_classes)
     totals = table.sum(axis=0)
     # Words without a class of their own may be new, so their class leaves room for one more.
     without = distinct - counts.where((F.col("class") < other - 1)).count()
     share = np.where(np.arange(n_classes) == other, totals + ADDED * without, totals)
     return ClassModel(
-        counts, tokens, distinct, frequent, np.array([r["n"] for r in top], float),
+        counts, tokens, distinct, frequent, marks, np.array([r["n"] for r in top], float),
         np.array([r["class"] for r in top], np.int64),
         np.log10((table + ADDED) / (table.sum(axis=1, keepdims=True) + ADDED * n_classes)),
         np.log10(np.maximum(share, ADDED)))
@@ -316,33 +359,36 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     ends = spark.createDataFrame([(bytearray(END),)], "word binary").join(model.counts, "word", "left").first()["n"] or 0
     end_class, other = len(model.log_share) - 2, len(model.log_share) - 1
     # Of bounded size: the frequent words, and tables over classes.
-    shared = spark.sparkContext.broadcast((model.frequent, model.frequent_counts, model.word_class,
-                                           model.log_transition, model.log_share))
+    shared = spark.sparkContext.broadcast((ClassOf(model.frequent, model.marks, len(model.frequent), len(model.frequent) + 1),
+                                           model.frequent_counts, model.word_class, model.log_transition, model.log_share))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts, word_class, log_transition, log_share = shared.value
         clustered = np.append(word_class != other, False)
-        # One more entry for words that are not frequent; their counts and classes are added later.
-        classes = np.append(word_class, other)
-        smoothed = np.append(np.log10(counts + ADDED), 0.0)
-        emission = np.append(np.where(clustered[:-1], np.log10(counts), smoothed[:-1]) - log_share[word_class], 0.0)
+        # Two more entries for words that are not frequent: those that surely occur seldom, whose counts are added later,
+        # and the others, whose counts and classes are.
+        classes = np.append(word_class, [other, other])
+        smoothed = np.append(np.log10(counts + ADDED), [0.0, 0.0])
+        emission = np.append(np.where(clustered[:-1], np.log10(counts), smoothed[:-2]) - log_share[word_class],
+                             [-log_share[other], 0.0])
         for batch in batches:
             rows = []
             for text in texts_of(batch.column(1)):
                 words = words_of(text)
-                codes = np.fromiter(map(frequent.get, words[:-1], repeat(len(counts))), np.int64, len(words) - 1)
+                codes = np.fromiter(map(frequent.__getitem__, words[:-1]), np.int64, len(words) - 1)
                 path = np.r_[classes[codes], end_class]
-                known = np.r_[codes < len(counts), True]
+                known = np.r_[codes <= len(counts), True]
                 before = np.r_[end_class, path[:-1]]
                 steps = log_transition[before, path][known & np.r_[True, known[:-1]]]
-                rows.append((len(words), int(known[:-1].sum()), smoothed[codes].sum(), steps.sum() + emission[codes].sum(),
-                             *rare_among(words, known, path)))
-            columns = list(zip(*rows)) or [()] * 7
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()),
-                     pa.list_(pa.int32()))
+                seldom = [words[i] for i in np.flatnonzero(codes == len(counts))]
+                rows.append((len(words), int((codes < len(counts)).sum()), smoothed[codes].sum(), steps.sum() + emission[codes].sum(),
+                             seldom, *rare_among(words, known, path)))
+            columns = list(zip(*rows)) or [()] * 8
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.binary()),
+                     pa.list_(pa.int32()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "n_tokens", "known", "logs", "path", "rare", "before", "after"])
+                names=["doc_id", "n_tokens", "known", "logs", "path", "seldom", "rare", "before", "after"])
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *_, log_transition, log_share = shared.value
@@ -358,15 +404,20 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     partial = stored(rows.mapInArrow(
-        score, f"doc_id {kind}, n_tokens bigint, known bigint, logs double, path double, rare array<binary>, "
-        "before array<int>, after array<int>",
+        score, f"doc_id {kind}, n_tokens bigint, known bigint, logs double, path double, seldom array<binary>, "
+        "rare array<binary>, before array<int>, after array<int>",
     ).withColumn("row", F.monotonically_increasing_id()), "lm-partial-scores")
     rare = with_classes(partial.select("row", "rare", "before", "after"), model.counts, other).mapInArrow(
-        score_rare, "row bigint, known bigint, logs double, path double").groupBy("row").agg(
+        score_rare, "row bigint, known bigint, logs double, path double")
+    # A word that occurs seldom adds the same to both scores.
+    log = F.log10(F.coalesce("n", F.lit(0)) + ADDED)
+    seldom = partial.select("row", F.explode("seldom").alias("word")).join(model.counts.where(F.col("n") < OFTEN), "word", "left").select(
+        "row", F.col("n").isNotNull().cast("bigint").alias("known"), log.alias("logs"), log.alias("path"))
+    rare = rare.union(seldom).groupBy("row").agg(
         F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"), F.sum("path").alias("rare_path"))
     end_log = float(np.log10(ends + ADDED))
     room = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return partial.drop("rare", "before", "after").join(rare, "row", "left").select(
+    return partial.drop("seldom", "rare", "before", "after").join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * room).alias("base_score"),

@@ -51,6 +51,35 @@ def test_probabilities_of_next_words_sum_to_one(spark):
     assert math.isclose(total, 1, rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("shared_words", [4, 1000])
+def test_score_matches_plain_python(spark, shared_words):
+    # Texts made up for the test.
+    rng = np.random.default_rng(9)
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words[min(int(rng.exponential(6)), 39)] for _ in range(int(rng.integers(0, 12))))) for i in range(120)]
+    model = train_class_model(spark.createDataFrame(rows, "doc_id long, text string"), clustered_words=6, classes=3, shared_words=shared_words)
+    of = {bytes(r["word"]).decode() or None: r["class"] for r in model.counts.collect()}
+    counts, pairs, size = Counter(t for _, text in rows for t in tokens(text)), Counter(), len(model.log_share)
+    other, end = size - 1, size - 2
+    path = lambda text: [end, *(of.get(t, other) for t in tokens(text))]
+    for _, text in rows:
+        pairs.update(zip(path(text), path(text)[1:]))
+    in_class = Counter()
+    for word, n in counts.items():
+        in_class[of[word]] += n
+    alone = sum(c == other for c in of.values()) + 1  # one more for words never seen
+
+    def probability(word, before):
+        kind = of.get(word, other)
+        step = (pairs[before, kind] + 0.1) / (sum(pairs[before, c] for c in range(size)) + 0.1 * size)
+        return step * ((counts[word] + 0.1) / (in_class[other] + 0.1 * alone) if kind == other else counts[word] / in_class[kind])
+
+    new = rows + [(-1, "w1 unseen w39 w38 w2"), (-2, None), (-3, "unseen other w30")]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    for i, text in new:
+        assert math.isclose(found[i], sum(math.log10(probability(*pair)) for pair in zip(tokens(text), path(text))), rel_tol=1e-9)
+
+
 def test_exchange_finds_planted_classes():
     rng = np.random.default_rng(1)
     kind = np.arange(40) % 2
