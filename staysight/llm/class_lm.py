@@ -13,7 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count as numbers_from
+from itertools import count as numbers_from, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ CLASSES = 48
 CLUSTERED_WORDS = 512
 CLUSTERED_PER_CLASS = 10
 # Counts of so many frequent words are sent to every task; the counts of all others are joined.
-SHARED_WORDS = 262_144
+SHARED_WORDS = 131_072
 # All words that occur often are also marked in a table of so many bits, whatever their number. Most of the others can
 # be told by it, and have their class without being looked up; more words only make it tell fewer.
 MARKED_BITS = 1 << 26
@@ -102,15 +102,14 @@ def count_pairs(texts: DataFrame, numbers: dict[bytes, int], size: int) -> np.nd
 
     The texts are taken as one sequence each, starting after an end.
     """
-    numbers = numbers if isinstance(numbers, ClassOf) else ClassOf(numbers, bytes(MARKED_BITS // 8), size - 1, size - 1)
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, number_of = np.zeros(size * size, np.int64), shared.value.__getitem__
+        pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for text in texts_of(batch.column(0)):
                 words = words_of(text)
-                codes = np.fromiter(map(number_of, words), np.int64, len(words))
+                codes = np.fromiter(map(shared.value.get, words, repeat(size - 1)), np.int64, len(words))
                 np.add.at(pairs, np.r_[codes[-1], codes[:-1]] * size + codes, 1)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "n"])
@@ -269,29 +268,55 @@ def with_classes(rare: DataFrame, counts: DataFrame, other: int) -> DataFrame:
 def count_class_pairs(texts: DataFrame, counts: DataFrame, frequent: dict[bytes, int], marks: bytes, size: int) -> np.ndarray:
     """How often each class follows another. ``frequent`` has the classes of some words and the end, ``counts`` of all
     that occur often."""
-    frequent = ClassOf(frequent, marks, size - 1, size)
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast(ClassOf(frequent, marks, size - 1, size))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.list_(pa.binary()), *[pa.list_(pa.int32())] * 3, pa.list_(pa.int64()))
+
+        def found(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
+                                              names=["rare", "before", "after", "pair", "times"])
+
+        pairs, class_of = np.zeros((size + 1) ** 2, np.int64), shared.value.__getitem__
         for batch in batches:
             rows = []
             for text in texts_of(batch.column(0)):
                 words = words_of(text)
-                classes = np.fromiter(map(shared.value.__getitem__, words), np.int64, len(words))
-                rows.append(rare_among(words, classes < size, classes))
-            columns = list(zip(*rows)) or [()] * 3
-            kinds = (pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["rare", "before", "after"])
-
-    rare = texts.mapInArrow(find, "rare array<binary>, before array<int>, after array<int>").withColumn(
-        "row", F.monotonically_increasing_id())
-    pair = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
-    pairs = with_classes(rare, counts, size - 1).select(
-        F.explode(F.array(pair("before", "class"), pair("class", "after"))).alias("pair")).where("pair.b >= 0").groupBy(
-        "pair.a", "pair.b").agg(F.count("*").alias("n")).toArrow()
-    table = count_pairs(texts, frequent, size + 1)[:size, :size]
-    table[pairs["a"].to_numpy(), pairs["b"].to_numpy()] += pairs["n"].to_numpy()
-    return table
+                classes = np.fromiter(map(class_of, words), np.int64, len(words))
+                pairs += np.bincount(np.r_[classes[-1], classes[:-1]] * (size + 1) + classes, minlength=len(pairs))
+                rare = rare_among(words, classes < size, classes)
+                if rare[0]:
+                    rows.append((*rare, None, None))
+            yield found(rows)
+        seen = np.flatnonzero(pairs)
+        yield found([([], [], [], seen, pairs[seen])])
+
+    passed = stored(texts.mapInArrow(
+        find, "rare array<binary>, before array<int>, after array<int>, pair array<int>, times array<bigint>",
+    ).withColumn("row", F.monotonically_increasing_id()), "lm-class-pairs")
+    pair = lambda a, b: (F.col(a) * (size + 1) + F.col(b)).alias("pair")
+    looked_up = with_classes(passed.where("pair IS NULL"), counts, size - 1)
+    # At most one row for each pair of classes. Pairs with a word that was looked up were counted as pairs with class
+    # ``size``, which the table leaves out.
+    total = passed.select(F.explode(F.arrays_zip("pair", "times")).alias("found")).select("found.pair", "found.times").union(
+        looked_up.select(pair("before", "class"), F.lit(1).alias("times"))).union(
+        looked_up.where("after >= 0").select(pair("class", "after"), F.lit(1))).groupBy("pair").agg(F.sum("times").alias("n")).toArrow()
+    table = np.zeros((size + 1) ** 2, np.int64)
+    table[total["pair"].to_numpy()] = total["n"].to_numpy()
+    return table.reshape(size + 1, size + 1)[:size, :size]
+
+
+def most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The ``size`` most frequent words, most frequent first, with the other columns of ``counts``.
+
+    Only words as frequent as the last of them are sorted, so few more than these reach the driver.
+    """
+    words = counts.where(F.length("word") > 0)
+    steps = words.groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    enough = np.searchsorted(np.cumsum(steps["words"].to_numpy()), size)
+    least = steps["n"][min(int(enough), len(steps) - 1)].as_py() if len(steps) else 0
+    found = words.where(F.col("n") >= least).toArrow()
+    return found.sort_by([("n", "descending"), ("word", "ascending")]).slice(0, size)
 
 
 @dataclass
@@ -318,14 +343,13 @@ def train_class_model(docs: DataFrame, text_col: str = "text", clustered_words:
     tokens, distinct, often = counted.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= OFTEN)).first()
     classes = classes or max(CLASSES, round(often ** (1 / 3)))
-    most = lambda table, n: table.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(n).collect()
-    head = most(counted, clustered_words or max(CLUSTERED_WORDS, CLUSTERED_PER_CLASS * classes))
+    head = most_frequent(counted, clustered_words or max(CLUSTERED_WORDS, CLUSTERED_PER_CLASS * classes))
     # Numbers in the table of pairs: the clustered words, the end, all other words.
-    pairs = count_pairs(texts, {**{bytes(r["word"]): i for i, r in enumerate(head)}, END: len(head)}, len(head) + 2)
+    pairs = count_pairs(texts, {**{word: i for i, word in enumerate(head["word"].to_pylist())}, END: len(head)}, len(head) + 2)
     of = exchange(pairs, classes)
     n_classes, other = int(of[-1]) + 1, int(of[-1])
     member = np.eye(n_classes)[of]
-    clustered = [(r["word"], r["n"], int(c)) for r, c in zip(head, of)]
+    clustered = [(bytearray(word), n, int(c)) for word, n, c in zip(head["word"].to_pylist(), head["n"].to_pylist(), of)]
     ends = [(bytearray(END), int(pairs[:, -2].sum()), other - 1)] if tokens else []
     marks = mark_often(counted)
     neighbours = count_neighbours(texts, {**{bytes(w): c for w, _, c in clustered}, END: other - 1}, marks, n_classes)
@@ -334,16 +358,15 @@ def train_class_model(docs: DataFrame, text_col: str = "text", clustered_words:
     # The remaining words share the last class.
     seldom = counted.where((F.col("n") < OFTEN) & (F.length("word") > 0)).join(F.broadcast(assigned), "word", "left_anti")
     counts = often.union(seldom.withColumn("class", F.lit(other)))
-    top = most(counts, shared_words)
-    frequent = {bytes(r["word"]): i for i, r in enumerate(top)}
-    table = count_class_pairs(texts, counts, {**{bytes(r["word"]): r["class"] for r in top}, END: other - 1}, marks, n_classes)
+    top = most_frequent(counts, shared_words)
+    words, word_class = top["word"].to_pylist(), top["class"].to_numpy().astype(np.int64)
+    table = count_class_pairs(texts, counts, {**dict(zip(words, word_class.tolist())), END: other - 1}, marks, n_classes)
     totals = table.sum(axis=0)
     # Words without a class of their own may be new, so their class leaves room for one more.
     without = distinct - counts.where((F.col("class") < other - 1)).count()
     share = np.where(np.arange(n_classes) == other, totals + ADDED * without, totals)
     return ClassModel(
-        counts, tokens, distinct, frequent, marks, np.array([r["n"] for r in top], float),
-        np.array([r["class"] for r in top], np.int64),
+        counts, tokens, distinct, dict(zip(words, range(len(words)))), marks, top["n"].to_numpy().astype(float), word_class,
         np.log10((table + ADDED) / (table.sum(axis=1, keepdims=True) + ADDED * n_classes)),
         np.log10(np.maximum(share, ADDED)))
 
