@@ -19,7 +19,7 @@ from staysight.sources.tables import load_listings
 
 
 # Part of the key of everything stored; raise it when stored tables or models of older code no longer fit.
-STORE_VERSION = 4
+STORE_VERSION = 5
 
 
 def published(df: DataFrame, root: str) -> DataFrame:
@@ -28,9 +28,13 @@ def published(df: DataFrame, root: str) -> DataFrame:
     return read_published(df.sparkSession, root)
 
 
+def listings_root(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, data_dir, "published", "listings")
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published current listings of the raw table in ``data_dir``, published first if they are not yet."""
-    root = work_dir(spark, data_dir, "published", "listings")
+    root = listings_root(spark, data_dir)
     table = read_published(spark, root)
     return published(cur.prepare_listings(load_listings(spark, data_dir)), root) if table is None else table
 
@@ -393,8 +397,9 @@ def query_listings_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example of caller SQL with a bound value: property types in a neighbourhood with an apostrophe."""
     from staysight.plans.sql_access import PROPERTY_TYPES_IN_NEIGHBOURHOOD, query_listings
 
+    prepared(spark, data_dir)
     return query_listings(
-        spark, prepared(spark, data_dir), PROPERTY_TYPES_IN_NEIGHBOURHOOD, {"neighbourhood": "Miller's Wharf"}
+        spark, listings_root(spark, data_dir), PROPERTY_TYPES_IN_NEIGHBOURHOOD, {"neighbourhood": "Miller's Wharf"}
     )
 
 

@@ -2,13 +2,16 @@
 
 Values travel as named parameters (``:name``) and are never pasted into the
 SQL text, so a neighbourhood such as "Miller's Wharf" needs no escaping and
-cannot change the statement.
+cannot change the statement. Every call has a session of its own, so views of
+the caller are neither visible to the statement nor replaced by it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staysight.sources.publish import read_published
+
 PROPERTY_TYPES_IN_NEIGHBOURHOOD = """
 SELECT property_type, count(*) AS count, avg(price) AS avg_price
 FROM listings
@@ -18,10 +21,14 @@ ORDER BY count DESC, property_type
 """
 
 
-def query_listings(spark: SparkSession, listings: DataFrame, sql: str, args: dict | None = None) -> DataFrame:
-    """Run ``sql`` against ``listings`` registered as the view ``listings``."""
-    listings.createOrReplaceTempView("listings")
-    return spark.sql(sql, args=args or {})
+def query_listings(spark: SparkSession, root: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run ``sql`` against the newest version of the table published at ``root``, under the name ``listings``."""
+    own = spark.newSession()
+    table = read_published(own, root)
+    if table is None:
+        raise ValueError(f"no table is published at {root}")
+    table.createTempView("listings")
+    return own.sql(sql, args=args or {})
 
 
 def _property_types_sql() -> str:

@@ -240,3 +240,10 @@ def test_perceptron_learns_a_ring_in_few_jobs(spark):
     right = again.agg(F.avg(((F.col("p")[1] > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
     assert right > 0.97 and jobs < 40
     assert Perceptron().fit(rows.limit(0), ["a", "b"], "label", 2).transform(rows.limit(3), "p").count() == 3
+
+
+def test_median_error_narrows_the_range(spark):
+    rng = np.random.default_rng(8)
+    for errors in (rng.exponential(size=501), np.r_[rng.normal(size=300) ** 2, [1e9] * 3, [0.25] * 301], np.full(400, 7.0)):
+        df = spark.createDataFrame([(float(e),) for e in errors], "e double")
+        assert math.isclose(median_absolute_error(df, F.col("e"), F.lit(0.0), at_once=20), np.median(errors))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from listing_helpers import listings_df
 from staysight.operators.validate import validate_requests
+from staysight.plans.sql_access import query_listings
 from staysight.plans.snapshots import SnapshotTable, upsert_scrapes
 from staysight.sources.csv import read_listings_csv, write_listings_csv
+from staysight.sources.publish import publish_table
 from staysight.sources.schemas import REQUEST_SCHEMAS
 
 
@@ -117,3 +119,13 @@ def test_csv_files_with_different_column_orders_are_rejected(spark, scratch):
     write_listings_csv(rows.select(*swapped), f"{folder}/b")
     with pytest.raises(Exception, match="(?i)header"):
         read_listings_csv(spark, f"{folder}/*").collect()
+
+
+def test_caller_sql_leaves_the_callers_views_alone(spark, scratch):
+    publish_table(listings_df(spark, [{"id": 1, "name": "O'Hara's"}, {"id": 2}]), scratch)
+    spark.range(7).createOrReplaceTempView("listings")
+    found = query_listings(spark, scratch, "SELECT id FROM listings WHERE name = :name", {"name": "O'Hara's"})
+    assert [r["id"] for r in found.collect()] == [1] and spark.table("listings").count() == 7
+    spark.catalog.dropTempView("listings")
+    with pytest.raises(ValueError):
+        query_listings(spark, f"{scratch}/none", "SELECT 1")
