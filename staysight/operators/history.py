@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysight.functions.columns import booked_nights, null_tokens, price_band
+from staysight.sources.publish import stored_step
 
 
 def _distinct_rows_by_id(raw: DataFrame, *cols: str) -> DataFrame:
@@ -237,7 +238,9 @@ def host_listing_growth(raw: DataFrame) -> DataFrame:
     Every listing of a host counts for its scrape and, as held before, for the next one. A host who lost
     everything gets a row with 0 listings. In the first scrape gained and lost are NULL.
     """
-    held = raw.select("host_id", "id", "scrape_id").join(scrape_calendar(raw), "scrape_id")
+    # Once stored, the calendar's size is known, so its few rows go to the raw ones and not the other way round.
+    calendar = stored_step(scrape_calendar(raw), "scrape-calendar")
+    held = raw.select("host_id", "id", "scrape_id").join(calendar, "scrape_id")
     now = F.struct(F.col("scrape_id"), F.lit(1).alias("now"), F.lit(0).alias("before"),
                    F.col("prev_scrape").isNull().alias("is_first"))
     later = F.struct(F.col("next_scrape").alias("scrape_id"), F.lit(0).alias("now"), F.lit(1).alias("before"),

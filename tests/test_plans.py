@@ -56,3 +56,14 @@ def test_latest_rows_take_one_scan_and_one_shuffle(spark):
 def test_price_changes_shuffle_raw_rows_once(spark):
     text = plan_text(jobs.listing_price_changes_job(spark, sf_dir("sf0.001")))
     assert len([line for line in text.splitlines() if "hashpartitioning" in line]) == 1
+
+
+def test_portfolio_growth_does_not_shuffle_raw_rows_by_scrape(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")  # as if the raw table were large
+    try:
+        text = plan_text(jobs.host_listing_growth_job(spark, sf_dir("sf0.01")))
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in text and "hashpartitioning(scrape_id" not in text
