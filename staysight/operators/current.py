@@ -8,6 +8,8 @@ not matter and exact copies collapse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +36,14 @@ PREPARED_COLUMNS = [
 ]
 
 
-def latest_per_id(raw: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
+def latest_per_id(raw: DataFrame, key: str = "id", version: str = "scrape_id", placed_by: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``; rows without either are left out.
 
     Rows equal in both are copies, so any of them will do. One scan and one shuffle by key: each task
     drops older rows of its keys before the shuffle, and columns that a caller does not use are never read.
+    Rows already partitioned by columns that depend on the key only, named in ``placed_by``, are not shuffled again.
     """
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(version)))
+    turn = F.row_number().over(Window.partitionBy(*placed_by, key).orderBy(F.desc(version)))
     known = raw.where(F.col(key).isNotNull() & F.col(version).isNotNull())
     return known.withColumn("turn", turn).where("turn = 1").drop("turn")
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from staysight.functions.columns import in_holdout
 from staysight.functions.scoring import median_absolute_error
-from staysight.operators.current import prepare_listings
+from staysight.operators.current import latest_per_id, prepare_listings
 from staysight.plans.pipelines import MODELS, PriceModel, write_quality
 from staysight.sources.publish import stored_step
+from staysight.sources.schemas import LISTING_COLUMNS
 
 # Per model: target, prediction and metric. A few absurd prices would swamp squared errors.
 MEASURES = {
@@ -41,14 +42,17 @@ def is_better(candidate: float | None, stored: float | None, metric: str) -> boo
 def retrain_after_scrapes(raw: DataFrame, store: str, name: str = "price", new_model=None) -> DataFrame:
     """One row per scrape, in order: both models' quality on its held-out listings and which was kept.
 
-    After a scrape the state of a listing is its latest row so far, whatever the landing order. Promoted models
+    After a scrape the state of a listing is its latest row so far, whatever the landing order; each scrape is merged
+    into the stored state of the one before. Promoted models
     are stored below ``store`` in a folder named after their scrape.
     """
     spark = raw.sparkSession
     target, _, metric = MEASURES[name]
-    stored, rows = None, []
+    latest, stored, rows = None, None, []
     for (scrape,) in raw.select("scrape_id").distinct().orderBy("scrape_id").collect():
-        state = stored_step(prepare_listings(raw.where(F.col("scrape_id") <= scrape)), "listings-so-far")
+        seen = raw.select(*LISTING_COLUMNS).where(F.col("scrape_id") == scrape)
+        latest = stored_step(latest_per_id(latest.unionByName(seen) if latest else seen), "latest-so-far")
+        state = stored_step(prepare_listings(latest), "listings-so-far")
         labelled = state.where(F.col(target).isNotNull())
         counts = labelled.agg(F.count_if(~in_holdout("id")), F.count_if(in_holdout("id"))).first()
         candidate = (new_model or MODELS[name])().fit(state)

@@ -7,24 +7,31 @@ order after the first pass, or resuming after a stop all converge to the same
 table. Applied batches are recorded as marker files after the new version is
 published; a batch whose marker exists is skipped.
 
-The merge rewrites the table (copy-on-write). On a table format with row
-level MERGE, the same rule is a ``MERGE ... WHEN MATCHED AND
-source.scrape_id >= target.scrape_id THEN UPDATE``.
+Rows are kept in buckets by a hash of their id. A batch reads and rewrites only
+the buckets its ids fall into, then publishes the list of each bucket's newest
+files; until then readers see the table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators.current import latest_per_id
 from staysight.sources.publish import _fs, publish_table, read_published
 
+BUCKETS = 16
+
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """``buckets`` is fixed by the first batch. One task merges a bucket, so choose enough for about 1 GB in each."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _marker(self, batch_id) -> str:
         return f"{self.root}/_batches/{batch_id}"
@@ -33,16 +40,33 @@ class SnapshotTable:
         p, fs = _fs(self.spark, self._marker(batch_id))
         return bool(fs.exists(p))
 
+    def files(self) -> dict[int, str | None]:
+        """The folder of each bucket (None while it is empty); no buckets before the first batch."""
+        listed = read_published(self.spark, f"{self.root}/buckets")
+        return {} if listed is None else {row.bucket: row.folder for row in listed.collect()}
+
     def current(self) -> DataFrame | None:
-        return read_published(self.spark, self.root)
+        folders = [folder for folder in self.files().values() if folder]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def apply(self, batch: DataFrame, batch_id) -> bool:
-        """Upsert one batch; returns False when it was applied before."""
+        """Upsert one batch; returns False when it was applied before. Rows without id or scrape are left out."""
         if self.applied(batch_id):
             return False
-        stored = self.current()
-        rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-        publish_table(latest_per_id(rows).select(*batch.columns), self.root, f"batch-{batch_id}")
+        files = self.files() or dict.fromkeys(range(self.buckets))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(len(files))).cast("int")
+        rows = batch.where("id IS NOT NULL AND scrape_id IS NOT NULL")
+        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
+        stored = [files[b] for b in touched if files[b]]
+        if stored:
+            rows = rows.unionByName(self.spark.read.schema(batch.schema).parquet(*stored))
+        if touched:
+            folder = f"{self.root}/files/{uuid.uuid4().hex}"
+            placed = rows.withColumn("bucket", bucket).repartition(len(touched), "bucket")
+            latest_per_id(placed, placed_by=["bucket"]).write.partitionBy("bucket").parquet(folder)
+            files.update({b: f"{folder}/bucket={b}" for b in touched})
+            listed = self.spark.createDataFrame(list(files.items()), "bucket int, folder string")
+            publish_table(listed.coalesce(1), f"{self.root}/buckets")
         p, fs = _fs(self.spark, self._marker(batch_id))
         fs.create(p, True).close()
         return True

@@ -1,24 +1,27 @@
-"""Listings delivered as CSV text: write, read with the declared schema, ingest to Parquet.
-
-Exports quote text fields, double inner quotes and may break lines inside a
-quoted field, so the reader runs in multi-line mode. Every column is read as
-text and cast by *header name* (a CSV schema would bind by position),
-integers exactly or, failing that, through DOUBLE so '2.0' reads as 2, and the export's
-missing-value tokens become NULL in every column. A multi-line CSV file cannot be split
-between tasks, so it is parsed once and stored as Parquet; everything
-downstream reads the Parquet copy.
+"""Listings delivered as CSV text: write, read with the declared schema, load into Parquet.
+
+Exports quote text fields, double inner quotes and may break lines inside a quoted field. Files are read in
+parallel all the same: tasks read lines, and the number of quotes before a line tells whether it starts a record
+or goes on inside a quoted field. Columns are bound by the header of their own file, so files may differ in their
+columns and column order. Every column is read as text and cast: integers exactly or, failing that, through DOUBLE
+so '2.0' reads as 2, and the export's missing-value tokens become NULL in every column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staysight.functions.columns import null_tokens
+from staysight.sources.publish import publish_table, published_versions, stored_step
 from staysight.sources.schemas import LISTINGS_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+PARSING = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+           "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_listings_csv(df: DataFrame, path: str) -> None:
@@ -36,8 +39,7 @@ def write_listings_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def _typed(column: str, data_type: T.DataType):
-    text = F.col(f"`{column}`")
+def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return null_tokens(text)
     if isinstance(data_type, (T.IntegerType, T.LongType)):
@@ -47,28 +49,88 @@ def _typed(column: str, data_type: T.DataType):
     return null_tokens(text).try_cast(data_type)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, is_header, record): the text of every CSV record, line breaks inside quotes included.
+
+    A file of any size is read by many tasks. A line with an odd number of quotes opens or closes a quoted field
+    that spans lines. Counting these lines per block of a file, then adding up the blocks before each one, gives
+    the state in which every block starts. Lines end in a line feed, with or without a carriage return.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"))
+    # Stored, because another scan might cut the files into other blocks.
+    lines = stored_step(lines, "csv-lines")
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct("block", "line")
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("odd").alias("odds"), F.max(F.when(F.col("odd") == 1, place)).alias("last_odd"),
+        F.min(F.when(F.col("text").rlike(r"\S"), place)).alias("first"))
+    blocks = blocks.select(
+        "file", "block", F.coalesce(F.sum("odds").over(before), F.lit(0)).alias("odds_before"),
+        F.last("last_odd", ignorenulls=True).over(before).alias("opened_before"),
+        F.min("first").over(Window.partitionBy("file")).alias("header_place"))
+    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    inside = (F.col("odds_before") + F.coalesce(F.sum("odd").over(so_far), F.lit(0))) % 2 == 1
+    # A line inside a quoted field belongs to the record of the line that opened the field.
+    opened = F.coalesce(F.last(F.when(F.col("odd") == 1, place), ignorenulls=True).over(so_far), F.col("opened_before"))
+    placed = lines.join(blocks, ["file", "block"]).select(
+        "file", "text", "odd", place.alias("place"), inside.alias("inside"),
+        F.when(inside, opened).otherwise(place).alias("start"), place.eqNullSafe(F.col("header_place")).alias("is_header"))
+    whole = placed.where("NOT inside AND odd = 0").select("file", "is_header", F.col("text").alias("record"))
+    pieces = F.array_sort(F.collect_list(F.struct("place", "text")))
+    spread = placed.where("inside OR odd = 1").groupBy("file", "start").agg(
+        F.max("is_header").alias("is_header"), F.array_join(F.transform(pieces, lambda x: x["text"]), "\n").alias("record"))
+    return whole.unionByName(spread.drop("start")).withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(
+        F.col("record").rlike(r"\S"))
+
+
 def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
-    """CSV listing rows as typed columns, bound by header name."""
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        # All files share one column order; a file whose header differs fails instead of swapping columns.
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV header lacks columns: {missing}")
-    return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    """CSV listing rows as typed columns, bound by the header of each file.
+
+    A column that a file lacks is NULL in its rows; columns that the schema lacks are left out. A file whose header
+    names no column of the schema is refused. Files without any text give no rows.
+    """
+    records = csv_records(spark, path)
+    headers = stored_step(records.where("is_header").select("file", F.col("record").alias("header")), "csv-headers")
+    # One entry per layout, not per file.
+    layouts = {row.header: next(csv.reader([row.header.lstrip("\ufeff")])) for row in headers.select("header").distinct().collect()}
+    for names in layouts.values():
+        if not set(names) & set(schema.names):
+            raise ValueError(f"CSV header without any known column: {names}")
+    width = max(map(len, layouts.values()), default=1)
+    fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(width)), PARSING)
+    rows = records.where("NOT is_header").join(headers, "file").select("header", fields.alias("fields"))
+
+    def text_of(name: str) -> Column:
+        found = F.lit(None).cast("string")
+        for header, names in layouts.items():
+            if name in names:
+                found = F.when(F.col("header") == header, F.col(f"fields.c{names.index(name)}")).otherwise(found)
+        return found
+
+    return rows.select(*[text_of(f.name).alias(f.name) for f in schema.fields]).select(
+        *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def ingest_listings_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Parse the CSV once into Parquet and return the typed Parquet table."""
     read_listings_csv(spark, csv_path).write.mode("overwrite").parquet(parquet_path)
     return spark.read.parquet(parquet_path)
+
+
+def load_delivery(spark: SparkSession, csv_path: str, root: str, delivery: str) -> None:
+    """Load one CSV delivery into the table at ``root``.
+
+    Each delivery keeps its rows apart under its name, so loading it again replaces them and the order doesn't matter.
+    """
+    publish_table(read_listings_csv(spark, csv_path), f"{root.rstrip('/')}/{delivery}")
+
+
+def read_deliveries(spark: SparkSession, root: str, deliveries: list[str], schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
+    """The rows of the named deliveries, each as it was last loaded."""
+    folders = {name: f"{root.rstrip('/')}/{name}" for name in deliveries}
+    newest = {name: published_versions(spark, folder)[-1:] for name, folder in folders.items()}
+    paths = [f"{folders[name]}/versions/{version}" for name, versions in newest.items() for version in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

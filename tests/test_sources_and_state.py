@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_helpers import listings_df
 from staysight.operators.validate import validate_requests
 from staysight.plans.sql_access import query_listings
 from staysight.plans.snapshots import SnapshotTable, upsert_scrapes
-from staysight.sources.csv import read_listings_csv, write_listings_csv
+from staysight.sources.csv import load_delivery, read_deliveries, read_listings_csv, write_listings_csv
 from staysight.sources.publish import publish_table
-from staysight.sources.schemas import REQUEST_SCHEMAS
+from staysight.sources.schemas import LISTINGS_SCHEMA, REQUEST_SCHEMAS
 
 
 def _requests(spark, table, rows):
@@ -101,6 +104,17 @@ def test_snapshot_upserts_converge_under_replay_and_reordering(spark, scratch):
     assert again == first
 
 
+def test_snapshot_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    table = SnapshotTable(spark, scratch, buckets=8)
+    table.apply(listings_df(spark, [{"id": i, "scrape_id": 1} for i in range(40)]), "first")
+    before = table.files()
+    table.apply(listings_df(spark, [{"id": 7, "scrape_id": 2}, {"id": None, "scrape_id": 2}]), "second")
+    after = table.files()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert sorted((r["id"], r["scrape_id"]) for r in table.current().collect()) == [(i, 1 + (i == 7)) for i in range(40)]
+    assert table.apply(listings_df(spark, []), "empty") and table.files() == after
+
+
 def test_csv_numbers_that_are_missing_or_not_whole(spark, scratch):
     folder = os.path.join(scratch, "csv")
     rows = listings_df(spark, [{"id": 1}, {"id": 2}, {"id": 3}])
@@ -111,14 +125,48 @@ def test_csv_numbers_that_are_missing_or_not_whole(spark, scratch):
     assert got == {1: (2.7, None), 2: (2.0, 2), 3: (None, None)}
 
 
-def test_csv_files_with_different_column_orders_are_rejected(spark, scratch):
-    folder = os.path.join(scratch, "csv")
-    rows = listings_df(spark, [{"id": 1}]).coalesce(1)
-    write_listings_csv(rows, f"{folder}/a")
-    swapped = ["longitude" if c == "latitude" else "latitude" if c == "longitude" else c for c in rows.columns]
-    write_listings_csv(rows.select(*swapped), f"{folder}/b")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_listings_csv(spark, f"{folder}/*").collect()
+def test_csv_files_bind_columns_by_their_own_header(spark, scratch):
+    rows = listings_df(spark, [{"id": 1, "latitude": 5.0, "longitude": 6.0}]).coalesce(1)
+    write_listings_csv(rows, f"{scratch}/a")
+    write_listings_csv(rows.select(*reversed(rows.columns)).drop("price").withColumn("note", F.lit("x")), f"{scratch}/b")
+    got = read_listings_csv(spark, f"{scratch}/*").orderBy("price").collect()
+    assert [(r["id"], r["latitude"], r["longitude"], r["price"]) for r in got] == [(1, 5.0, 6.0, None), (1, 5.0, 6.0, 100.0)]
+    with open(f"{scratch}/other.csv", "w") as fh:
+        fh.write("1,2,3\n4,5,6\n")
+    with pytest.raises(ValueError, match="header"):
+        read_listings_csv(spark, f"{scratch}/other.csv")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch, line_end):
+    # Made-up texts: line breaks, quotes and separators in quoted fields, some longer than several blocks of the file.
+    parts = ["plain", 'say ""hi""', "a,b", "first\nsecond", "\n\n", '""\n""', "long\n" * 900, "", "x" * 700, '""']
+    picked = random.Random(5)
+    texts = ["".join(picked.choices(parts, k=picked.randint(0, 3))) for _ in range(200)]
+    path = os.path.join(scratch, "one.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write(line_end + f'"id","name"{line_end}' + "".join(f'{i},"{text}"{line_end}' for i, text in enumerate(texts)))
+    with open(path, newline="") as fh:
+        expected = sorted((int(i), text or None) for i, text in list(csv.reader(fh))[2:])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        found = read_listings_csv(spark, path, StructType([LISTINGS_SCHEMA["id"], LISTINGS_SCHEMA["name"]])).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["id"], r["name"]) for r in found) == expected
+
+
+def test_deliveries_load_in_any_order_and_again(spark, scratch):
+    first = listings_df(spark, [{"id": 1}, {"id": 1}, {"id": 2}])
+    write_listings_csv(first.drop("price"), f"{scratch}/csv/1")
+    write_listings_csv(first.select(*reversed(first.columns)), f"{scratch}/csv/2")
+    for delivery in ["2", "1", "2"]:
+        load_delivery(spark, f"{scratch}/csv/{delivery}", f"{scratch}/table", delivery)
+    got = read_deliveries(spark, f"{scratch}/table", ["1", "2", "never loaded"])
+    assert sorted((r["id"], r["price"] or 0) for r in got.collect()) == [(1, 0)] * 2 + [(1, 100.0)] * 2 + [(2, 0), (2, 100.0)]
+    assert got.columns == first.columns and read_deliveries(spark, scratch, []).count() == 0
 
 
 def test_caller_sql_leaves_the_callers_views_alone(spark, scratch):
