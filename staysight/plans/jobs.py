@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators import current as cur
-from staysight.operators import comparisons, history, listing_columns, profiles, reports
+from staysight.operators import comparisons, drift, history, listing_columns, pricing, profiles, reports
 from staysight.sources.publish import publish_table, read_published
 from staysight.sources.tables import load_listings
 
@@ -460,3 +460,24 @@ def retrain_after_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = work_dir(spark, data_dir, "retrained", uuid.uuid4().hex)
     return retrain_after_scrapes(load_listings(spark, data_dir), store)
+
+
+def price_map_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the map tiles with a folder per zoom level, and read them back."""
+    found = pricing.price_map_tiles(prepared(spark, data_dir))
+    root = work_dir(spark, data_dir, "published", "price_map_tiles")
+    publish_table(found.hint("rebalance", F.col("zoom")), root, partition_by=["zoom"])
+    return read_published(spark, root, found.schema).select(*found.columns)
+
+
+def price_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_response(load_listings(spark, data_dir))
+
+
+def request_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.request_drift(prepared(spark, data_dir), load_all_requests(spark, data_dir))
+
+
+def suggest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = prepared(spark, data_dir)
+    return pricing.suggest_prices(current, fitted_model(spark, data_dir, "availability", current))
