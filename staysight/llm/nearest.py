@@ -64,23 +64,40 @@ def fit_index(sample: np.ndarray, scale: float, neighbours: int, rotations: int
     return index
 
 
-def search_block(index: HashIndex, queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
-                 rows: np.ndarray, ids: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(place of the query, place of the neighbour, score) of the nearest rows of a block for each query."""
-    tables = np.ascontiguousarray(codes.T)  # one index per substring
+def distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Differing bits; codes are columns of 64-bit words."""
+    return sum(np.bitwise_count(column ^ word).astype(np.int16) for column, word in zip(codes, code))
+
+
+def words(codes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8)))).view(np.uint64)
+
+
+def probed_rows(codes: np.ndarray, asked: np.ndarray, radius: int) -> list[dict[int, np.ndarray]]:
+    """Per substring, the rows to look at for each value that a query has there, one bit per row."""
+    tables, values = np.ascontiguousarray(codes.T), np.arange(256, dtype=np.uint8)
     # Some substring is within its limit if the limits, plus one each, add up to more than the radius.
-    spare = max(0, index.radius + 1 - len(tables))
+    spare = max(0, radius + 1 - len(tables))
     limits = spare // len(tables) + (np.arange(len(tables)) < spare % len(tables))
-    values, found = np.arange(256, dtype=np.uint8), []
-    for place, (query, code) in enumerate(zip(queries, index.codes(queries, query=True))):
-        probed = np.zeros(len(rows), bool)
-        for table, value, limit in zip(tables, code, limits):
-            probed |= (BIT_COUNT[values ^ value] <= limit)[table]
-        near = np.flatnonzero(probed)
-        near = near[BIT_COUNT[codes[near] ^ code].sum(axis=1) <= index.radius]
+    return [{value: np.packbits((BIT_COUNT[values ^ value] <= limit)[table]) for value in np.unique(own)}
+            for table, own, limit in zip(tables, asked.T, limits)]
+
+
+def search_block(index: HashIndex, queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
+                 rows: np.ndarray, ids: np.ndarray, neighbours: int, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place of the query, place of the neighbour, score) of each query's nearest rows within the radius in a block."""
+    asked, found = index.codes(queries, query=True), []
+    probes, columns = probed_rows(codes, asked, radius), np.ascontiguousarray(words(codes).T)
+    for place, (query, code, word) in enumerate(zip(queries, asked, words(asked))):
+        bits = np.bitwise_or.reduce([probe[value] for probe, value in zip(probes, code)])
+        near = np.flatnonzero(np.unpackbits(bits, count=len(rows)))
+        near = near[distances(columns[:, near], word) <= radius]
         near = near[rows[near] != query_rows[place]]
-        if len(near) < neighbours:  # too few within the radius: compare all
-            near = np.flatnonzero(rows != query_rows[place])
+        if len(near) > neighbours:
+            # A fast product leaves out what is surely too far; its last digits may differ between equal vectors.
+            rough = vectors[near] @ query
+            least = np.partition(rough, -neighbours)[-neighbours]
+            near = near[rough >= least - 1e-9 * index.scale * np.linalg.norm(query)]
         scores = (vectors[near] * query).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:neighbours]
         found.append((np.full(len(best), place), near[best], scores[best]))
@@ -130,24 +147,33 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
     data = indexed.select("row", "vec_id", "vector", "code", (position % row_blocks).alias("row_block"),
                           every(query_blocks).alias("query_block"))
-    queries = indexed.where("is_query").select(
-        "row", "vec_id", "vector", (position % query_blocks).alias("query_block"),
-        every(row_blocks).alias("row_block"))
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        names = ["query_row", "query_id", "vec_id", "score"]
-        if not asked.num_rows or not block.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.float64())], names=names)
-        codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(block.num_rows, -1)
-        ids = block["vec_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        of, near, scores = search_block(index, matrix(asked["vector"]), asked["row"].to_numpy(), matrix(block["vector"]),
-                                        codes, block["row"].to_numpy(), ids, neighbours)
-        return pa.table([asked["row"].take(of), asked["vec_id"].take(of), block["vec_id"].take(near), pa.array(scores)],
-                        names=names)
-
     keys = ["row_block", "query_block"]
-    # Stored, so that a caller who selects or counts few columns doesn't change what the search is given.
-    found = stored(queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(search, schema), "vector-neighbours")
+
+    def within(radius: int, asked_rows: DataFrame) -> DataFrame:
+        """Each block's nearest rows within the radius."""
+        def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+            names = ["query_row", "query_id", "vec_id", "score"]
+            if not asked.num_rows or not block.num_rows:
+                return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.float64())], names=names)
+            codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(block.num_rows, -1)
+            ids = block["vec_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+            of, near, scores = search_block(index, matrix(asked["vector"]), asked["row"].to_numpy(), matrix(block["vector"]),
+                                            codes, block["row"].to_numpy(), ids, neighbours, radius)
+            return pa.table([asked["row"].take(of), asked["vec_id"].take(of), block["vec_id"].take(near), pa.array(scores)],
+                            names=names)
+
+        queries = asked_rows.select("row", "vec_id", "vector", (position % query_blocks).alias("query_block"),
+                                    every(row_blocks).alias("row_block"))
+        # Stored, so that a caller who selects or counts few columns doesn't change what the search is given.
+        return stored(queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(search, schema), "vector-neighbours")
+
+    asked_rows = indexed.where("is_query")
+    found = within(index.radius, asked_rows)
+    # Queries with too few rows within the radius, over all blocks, are compared with every row.
+    enough = found.groupBy("query_row").count().where(F.col("count") >= min(neighbours, common["n"] - 1))
+    lonely = stored(asked_rows.join(enough.withColumnRenamed("query_row", "row"), "row", "left_anti"), "lonely-vectors")
+    if not lonely.isEmpty():
+        found = found.join(enough, "query_row", "left_semi").unionByName(within(index.projections.shape[1], lonely))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
