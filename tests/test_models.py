@@ -129,6 +129,15 @@ def test_boosting_grows_the_same_trees_however_histograms_are_summed(spark):
     assert (fits["exchange"][0].argmax(axis=1) == (x[:, 0] > 0).astype(int) + (x[:, 1] > 0.5)).mean() > 0.95
 
 
+def test_boosting_keeps_rows_with_equal_bins_and_class_once(spark):
+    df = spark.range(6000).selectExpr("CAST(id % 4 AS DOUBLE) AS a", "CAST(id % 3 AS DOUBLE) AS b", "CAST(id % 4 > 1 AS INT) AS label")
+    spark.sparkContext.setJobGroup("equal bins", "equal bins")
+    model = SoftmaxBoosting(rounds=5, most_rows=1000, most_exchanging=1).fit(df, ["a", "b"], "label", 2)
+    # Twelve different rows fit in one task, which needs no job per tree level.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("equal bins")) < 15
+    assert model.probabilities_np(np.array([[0.0, 0.0], [1.0, 2.0], [2.0, 0.0], [3.0, 1.0]])).argmax(axis=1).tolist() == [0, 0, 1, 1]
+
+
 def test_kernel_svm_separates_rings(spark):
     rng = np.random.default_rng(5)
     rows = []
