@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import functools
+import threading
+
+import pytest
 
 from listing_helpers import sf_dir
 from staysight.plans import jobs, pipelines
@@ -44,3 +47,32 @@ def test_refresh_stores_reports_of_all_neighbourhoods_and_predictions(spark, scr
         name, pipelines.fit_or_load(name, current, models), current, models)]
     assert len(measures) == 9
     assert all(m["value"] >= 0 and m["baseline"] >= 0 and m["holdout_rows"] > 0 for m in measures)
+
+
+@pytest.mark.parametrize("run", ["train_models"])
+def test_models_are_fitted_side_by_side(spark, scratch, monkeypatch, run):
+    both = threading.Barrier(2)
+
+    class Meeting:
+        """Its fit ends only while another model is fitted too."""
+
+        def fit(self, current):
+            both.wait(60)
+            return self
+
+        def save(self, path):
+            pipelines._write_meta(path, {}, spark)
+
+        def score(self, requests):
+            return requests.select("request_id")
+
+        def quality(self, current):
+            return {"model": "price", "metric": "rmse", "value": 1.0, "baseline": 2.0, "holdout_rows": 3}
+
+    monkeypatch.setattr(pipelines, "MODELS", {"price": Meeting, "superhost": Meeting})
+    monkeypatch.setattr(jobs, "model_store", lambda *_: f"{scratch}/models")
+    found = getattr(jobs, f"{run}_job")(spark, sf_dir("sf0.001")).collect()
+    if run == "refresh_dashboard":
+        assert {"predictions/price", "predictions/superhost"} <= {r["output"] for r in found}
+    else:
+        assert len(found) == 2
