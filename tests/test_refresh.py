@@ -49,7 +49,7 @@ def test_refresh_stores_reports_of_all_neighbourhoods_and_predictions(spark, scr
     assert all(m["value"] >= 0 and m["baseline"] >= 0 and m["holdout_rows"] > 0 for m in measures)
 
 
-@pytest.mark.parametrize("run", ["train_models", "model_quality_report"])
+@pytest.mark.parametrize("run", ["train_models", "model_quality_report", "refresh_dashboard"])
 def test_models_are_fitted_side_by_side(spark, scratch, monkeypatch, run):
     both = threading.Barrier(2)
 
