@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from staysight.functions.scoring import median_absolute_error
+from staysight.models import boosting
 from staysight.models.boosting import AdaBoostR2Model, SoftmaxBoosting
 from staysight.models.forecast import forecast_backtest, forecast_new_listings
 from staysight.models.kernel import KernelSVM
@@ -129,6 +130,19 @@ def test_boosting_grows_the_same_trees_however_histograms_are_summed(spark):
     assert (fits["exchange"][0].argmax(axis=1) == (x[:, 0] > 0).astype(int) + (x[:, 1] > 0.5)).mean() > 0.95
 
 
+def test_boosting_passes_over_the_rows_once_per_two_features(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.column_stack([rng.integers(0, 8, (400, 3)), rng.integers(0, 2, 400), np.ones(400)]).astype(float)
+    rows[:, 3] = rows[:, 1] > 3
+    block, passes, bincount = boosting._block_of([0.0, 0.0], 8)(rows), [], np.bincount
+    monkeypatch.setattr(boosting.np, "bincount", lambda *args, **settings: passes.append(1) or bincount(*args, **settings))
+    split_f, split_b, leaf = boosting._grow_tree((2, 3, 8, 3), lambda histogram: histogram(block))
+    # Two classes and two pairs of features: gradients and counts on each of three levels, hessians on the last.
+    assert len(passes) == 2 * 2 * 7
+    assert split_f[0] == [1, 1] and split_b[0] == [3, 3]
+    assert np.allclose(np.abs(leaf[leaf != 0]), 1)
+
+
 def test_boosting_keeps_rows_with_equal_bins_and_class_once(spark):
     df = spark.range(6000).selectExpr("CAST(id % 4 AS DOUBLE) AS a", "CAST(id % 3 AS DOUBLE) AS b", "CAST(id % 4 > 1 AS INT) AS label")
     spark.sparkContext.setJobGroup("equal bins", "equal bins")
