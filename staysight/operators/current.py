@@ -19,6 +19,7 @@ from staysight.functions.columns import (
     iso_date,
     null_tokens,
 )
+from staysight.sources.publish import stored_step
 from staysight.sources.schemas import (
     FLAG_COLUMNS,
     LISTING_COLUMNS,
@@ -96,10 +97,41 @@ def with_listing_count(current: DataFrame, column: str = "neighbourhood_cleansed
     return current.join(neighbourhood_counts(current, column), on=column, how="left")
 
 
+def newest_in_files(rows: DataFrame, key: str = "id", version: str = "scrape_id") -> DataFrame:
+    """:func:`latest_per_id` for rows read from Parquet files, given with their ``file`` and ``row`` number in it.
+
+    Only keys and row numbers are shuffled and sorted, not whole rows. They give a bitmap for every 32,768 rows of a
+    file, one bit a row, that tells which of them are the latest of their key. A second scan lets just these through.
+    """
+    place = F.col("row") + 1
+    newest = latest_per_id(rows.select(key, version, "file", "row"), key, version)
+    bitmaps = stored_step(newest.groupBy("file", F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")), "newest-rows")
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), ["file", "part"])
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("file", "part", "row", "bitmap")
+
+
 def prepare_listings(raw: DataFrame) -> DataFrame:
     """The published current-listings table (see :data:`PREPARED_COLUMNS`)."""
-    current = clean_listing_columns(current_listings(raw))
-    return with_listing_count(current).select(*PREPARED_COLUMNS)
+    return prepare_current(current_listings(raw))
+
+
+def prepare_current(latest: DataFrame) -> DataFrame:
+    """:func:`prepare_listings` for the latest row of each listing."""
+    return with_listing_count(clean_listing_columns(latest)).select(*PREPARED_COLUMNS)
+
+
+def prepare_listing_files(rows: DataFrame) -> DataFrame:
+    """:func:`prepare_listings` for raw rows that also have their ``file`` and ``row`` number in it.
+
+    The counts are stored first, so the planner knows that they are small and leaves the listings where they are.
+    """
+    current = clean_listing_columns(newest_in_files(rows))
+    counts = stored_step(neighbourhood_counts(current), "listing-counts")
+    # One large file may hold everything; later readers want the listings spread over several.
+    return current.repartition("id").join(counts, "neighbourhood_cleansed", "left").select(*PREPARED_COLUMNS)
 
 
 QUARANTINE_REASONS = ("availability", "flag", "host_since", "last_scraped", "price", "review_score")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staysight.operators import current as cur
 from staysight.operators import comparisons, drift, history, listing_columns, pricing, profiles, reports
 from staysight.sources.publish import publish_table, read_published
-from staysight.sources.tables import load_listings
+from staysight.sources.tables import load_listing_files, load_listings
 
 
 # Part of the key of everything stored; raise it when stored tables or models of older code no longer fit.
@@ -36,7 +36,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published current listings of the raw table in ``data_dir``, published first if they are not yet."""
     root = listings_root(spark, data_dir)
     table = read_published(spark, root)
-    return published(cur.prepare_listings(load_listings(spark, data_dir)), root) if table is None else table
+    return published(cur.prepare_listing_files(load_listing_files(spark, data_dir)), root) if table is None else table
 
 
 def price_map_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,15 +223,8 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, current: DataFra
     """The named model for this input: loaded from the store, or fitted once and stored."""
     from staysight.plans.pipelines import fit_or_load
 
-    current = prepared(spark, data_dir) if current is None else current
-    cached_here = not current.is_cached
-    if cached_here:
-        current = current.persist()
-    try:
-        return fit_or_load(name, current, model_store(spark, data_dir))
-    finally:
-        if cached_here:
-            current.unpersist()
+    # The listings are not cached: a model reads few columns of the published files and keeps what it needs.
+    return fit_or_load(name, prepared(spark, data_dir) if current is None else current, model_store(spark, data_dir))
 
 
 def accepted_for(spark: SparkSession, data_dir: str, table: str, current: DataFrame) -> DataFrame:
@@ -339,9 +332,8 @@ def soft_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from staysight.plans.pipelines import fit_or_load_all
 
-    current = prepared(spark, data_dir).persist()
+    current = prepared(spark, data_dir)
     rows = [r for _, found in fit_or_load_all(current, model_store(spark, data_dir), measure=True).values() for r in found]
-    current.unpersist()
     order = [
         "property_type", "price", "superhost", "booking_rate", "verification_reviews",
         "verification_occupancy", "response_availability", "response_reviews", "availability",
@@ -357,10 +349,9 @@ def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) every model for this input and list where each is stored."""
     from staysight.plans.pipelines import fit_or_load_all
 
-    current = prepared(spark, data_dir).persist()
+    current = prepared(spark, data_dir)
     store = model_store(spark, data_dir)
     models = fit_or_load_all(current, store)
-    current.unpersist()
     return spark.createDataFrame([(n, f"{store}/{n}") for n in models], "model string, path string")
 
 
@@ -375,7 +366,7 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 def publish_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare current listings, publish them as a new complete version, and read that back."""
-    return published(cur.prepare_listings(load_listings(spark, data_dir)), work_dir(spark, data_dir, "published", "listings"))
+    return published(cur.prepare_listing_files(load_listing_files(spark, data_dir)), listings_root(spark, data_dir))
 
 
 def quarantine_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:

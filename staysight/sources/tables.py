@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staysight.sources.schemas import LISTINGS_SCHEMA, REQUEST_SCHEMAS
 
@@ -26,6 +27,12 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     return _by_name(spark.read.parquet(path), LISTINGS_SCHEMA)
 
 
+def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_listings` with each row's ``file`` and its ``row`` number there."""
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return _by_name(rows, T.StructType([*LISTINGS_SCHEMA, T.StructField("file", T.StringType()), T.StructField("row", T.LongType())]))
+
+
 def read_requests(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One scoring-request table with its declared schema."""
     return _by_name(spark.read.parquet(path), REQUEST_SCHEMAS[table])
@@ -35,5 +42,9 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listings(spark, table_path(data_dir, "listings"))
 
 
+def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_listing_files(spark, table_path(data_dir, "listings"))
+
+
 def load_requests(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_requests(spark, table_path(data_dir, table), table)

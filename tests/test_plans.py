@@ -7,10 +7,10 @@ import io
 
 import pytest
 
-from listing_helpers import sf_dir
-from staysight.operators.current import current_listings
-from staysight.plans import jobs
-from staysight.sources.tables import load_listings
+from listing_helpers import listings_df, sf_dir
+from staysight.operators.current import current_listings, newest_in_files, prepare_listing_files, prepare_listings
+from staysight.plans import jobs, pipelines
+from staysight.sources.tables import load_listings, read_listing_files, read_listings
 
 
 def plan_text(df) -> str:
@@ -67,3 +67,20 @@ def test_portfolio_growth_does_not_shuffle_raw_rows_by_scrape(spark):
     finally:
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in text and "hashpartitioning(scrape_id" not in text
+
+
+def test_listing_files_are_prepared_without_sorting_whole_rows(spark, scratch):
+    seen = [{"id": i % 90, "scrape_id": i // 90, "price": float(i), "neighbourhood_cleansed": "ab"[i % 2]} for i in range(270)]
+    listings_df(spark, seen + seen[200:220]).repartition(3).write.parquet(f"{scratch}/listings")
+    files = read_listing_files(spark, f"{scratch}/listings")
+    text = plan_text(newest_in_files(files))
+    assert "amenities" in text and "Exchange hashpartitioning" not in text and "Window" not in text and "Sort" not in text
+    found = prepare_listing_files(files)
+    expected = prepare_listings(read_listings(spark, f"{scratch}/listings"))
+    assert found.count() == 90 and found.schema == expected.schema
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_a_fit_does_not_cache_whole_listings(spark, monkeypatch):
+    monkeypatch.setattr(pipelines, "fit_or_load", lambda name, current, store: current.is_cached)
+    assert jobs.fitted_model(spark, sf_dir("sf0.001"), "verification") is False
