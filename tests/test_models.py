@@ -270,3 +270,12 @@ def test_median_error_narrows_the_range(spark):
     for errors in (rng.exponential(size=501), np.r_[rng.normal(size=300) ** 2, [1e9] * 3, [0.25] * 301], np.full(400, 7.0)):
         df = spark.createDataFrame([(float(e),) for e in errors], "e double")
         assert math.isclose(median_absolute_error(df, F.col("e"), F.lit(0.0), at_once=20), np.median(errors))
+
+
+def test_kernel_svm_keeps_no_copy_of_its_feature_map(spark, monkeypatch):
+    df = spark.range(200).selectExpr("CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 7 > 3 AS INT) AS label")
+    kept, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    model = KernelSVM(components=20, max_iter=5).fit(df, ["a"], "label")
+    assert kept and all("_z" not in columns for columns in kept)
+    assert model.transform(df).where("prediction = label").count() > 150
