@@ -14,6 +14,7 @@ files; until then readers see the table as it was.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from staysight.operators.current import latest_per_id
 from staysight.sources.publish import _fs, publish_table, read_published
 
 BUCKETS = 16
+ROWS_PER_BUCKET = 100_000
 
 
 class SnapshotTable:
@@ -73,10 +75,13 @@ class SnapshotTable:
 
 
 def upsert_scrapes(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Apply every scrape of ``raw`` as one batch, in ascending scrape order; return the table."""
-    table = SnapshotTable(spark, root)
-    scrapes = sorted(r[0] for r in raw.select("scrape_id").distinct().collect())
-    for scrape in scrapes:
+    """Apply every scrape of ``raw`` as one batch, in ascending scrape order; return the table.
+
+    A new table gets as many buckets as keep the rows of each, and so the memory of its task, bounded.
+    """
+    rows = {r["scrape_id"]: r["count"] for r in raw.where("scrape_id IS NOT NULL").groupBy("scrape_id").count().collect()}
+    table = SnapshotTable(spark, root, max(BUCKETS, math.ceil(sum(rows.values()) / ROWS_PER_BUCKET)))
+    for scrape in sorted(rows):
         table.apply(raw.where(F.col("scrape_id") == F.lit(scrape)), scrape)
     return table.current()
 

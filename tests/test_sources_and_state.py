@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from listing_helpers import listings_df
 from staysight.operators.validate import validate_requests
+from staysight.plans import snapshots
 from staysight.plans.sql_access import query_listings
 from staysight.plans.snapshots import SnapshotTable, upsert_scrapes
 from staysight.sources.csv import load_delivery, read_deliveries, read_listings_csv, write_listings_csv
@@ -177,3 +178,11 @@ def test_caller_sql_leaves_the_callers_views_alone(spark, scratch):
     spark.catalog.dropTempView("listings")
     with pytest.raises(ValueError):
         query_listings(spark, f"{scratch}/none", "SELECT 1")
+
+
+def test_snapshot_buckets_grow_in_number_with_the_scrapes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_BUCKET", 5)
+    raw = listings_df(spark, [{"id": i, "scrape_id": scrape} for scrape in (1, 2) for i in range(50)])
+    table = snapshots.upsert_scrapes(spark, raw, f"{scratch}/snapshots")
+    assert len(snapshots.SnapshotTable(spark, f"{scratch}/snapshots").files()) == 20
+    assert sorted((r.id, r.scrape_id) for r in table.collect()) == [(i, 2) for i in range(50)]
