@@ -81,7 +81,7 @@ def comparable_prices(current: DataFrame, neighbours: int = 5, first_reach_m: in
     """The median price of each listing's nearest priced listings of the same room type and size.
 
     Space is cut into cubes of twice the reach. A listing looks into the eight cubes around it, which hold every
-    listing within the reach; if its neighbours might lie further off, it looks again with four times the reach.
+    listing within the reach; if its neighbours might lie further off, it looks again with twice the reach.
     Crowded places are thus settled among few listings and lonely ones a few rounds later. Of equal distances
     the smaller id counts first. Listings without a room type or position have no comparables.
     """
@@ -112,7 +112,7 @@ def comparable_prices(current: DataFrame, neighbours: int = 5, first_reach_m: in
         waiting = step.where("NOT settled").drop("near", "settled")
         if everywhere or waiting.isEmpty():
             break
-        reach *= 4
+        reach *= 2
     chosen = found[0]
     for more in found[1:]:
         chosen = chosen.unionByName(more)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_helpers import listings_df
+from staysight.operators import comparisons
 from staysight.operators.pricing import price_response, suggest_prices
 
 
@@ -48,3 +49,13 @@ def test_suggested_prices_have_the_highest_income(spark):
     found = {r["id"]: tuple(r)[1:] for r in suggest_prices(current, StepModel()).collect()}
     assert found.keys() == {1, 2}
     assert found[1] == pytest.approx((100.0, 120.0, 20000.0, 24000.0)) and found[2] == pytest.approx((200.0, 120.0, 2000.0, 24000.0))
+
+
+def test_search_for_comparable_prices_widens_in_small_steps(spark, monkeypatch):
+    reaches, search = [], comparisons.nearest_within
+    monkeypatch.setattr(comparisons, "nearest_within", lambda *args: reaches.append(args[3]) or search(*args))
+    rows = [(i, "Private room", 2, 10 + i * 0.00025, 20.0, 50.0 * i) for i in (1, 2, 3)]  # 28 m apart
+    current = spark.createDataFrame(rows, "id long, room_type string, accommodates int, latitude double, longitude double, price double")
+    found = {r.id: r for r in comparisons.comparable_prices(current, neighbours=1).collect()}
+    assert reaches == [16, 32]
+    assert {i: r.comparable_price for i, r in found.items()} == {1: 100.0, 2: 50.0, 3: 100.0}
