@@ -10,7 +10,10 @@ so '2.0' reads as 2, and the export's missing-value tokens become NULL in every
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +27,16 @@ PARSING = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhite
            "ignoreTrailingWhiteSpace": "false"}
 
 
+# One task reads a compressed file, so an export is cut into files of bounded size.
+ROWS_PER_FILE = 500_000
+
+
 def write_listings_csv(df: DataFrame, path: str) -> None:
-    """Write listing rows as CSV with a header, every field quoted, NULL as an empty field."""
+    """Write listing rows as compressed CSV with a header, every field quoted, NULL as an empty field."""
     (
         df.write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -49,40 +58,50 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return null_tokens(text).try_cast(data_type)
 
 
+def count_odd_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``odds``, how many lines before this one in its block have an odd number of quotes; lines come in order."""
+    last, count = None, 0
+    for batch in batches:
+        if batch.num_rows:
+            part, odd = (batch.column(name).to_numpy() for name in ("part", "odd"))
+            before = np.cumsum(odd) - odd + count
+            starts = np.flatnonzero(np.r_[last is None or part[0] != last, part[1:] != part[:-1]])
+            odds = before - np.r_[0, before[starts]][np.searchsorted(starts, np.arange(len(part)), "right")]
+            last, count = part[-1], odds[-1] + odd[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds, pa.int64())], names=[*batch.schema.names, "odds"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(file, is_header, record): the text of every CSV record, line breaks inside quotes included.
 
     A file of any size is read by many tasks. A line with an odd number of quotes opens or closes a quoted field
-    that spans lines. Counting these lines per block of a file, then adding up the blocks before each one, gives
-    the state in which every block starts. Lines end in a line feed, with or without a carriage return.
+    that spans lines. Each line knows how many of them precede it in its block of the file. With the sums of the
+    blocks before, that tells whether it starts inside a field, so only records that span lines are shuffled.
+    Lines end in a line feed, with or without a carriage return.
     """
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
-        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"))
+        file.alias("file"), block.alias("block"), F.xxhash64(file, block).alias("part"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"), F.col("value").rlike(r"\S").alias("filled"),
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).cast("long").alias("odd"))
     # Stored, because another scan might cut the files into other blocks.
-    lines = stored_step(lines, "csv-lines")
+    lines = stored_step(lines.mapInArrow(count_odd_lines, T.StructType([*lines.schema, T.StructField("odds", T.LongType())])), "csv-lines")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     place = F.struct("block", "line")
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("odd").alias("odds"), F.max(F.when(F.col("odd") == 1, place)).alias("last_odd"),
-        F.min(F.when(F.col("text").rlike(r"\S"), place)).alias("first"))
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("sum"), F.min(F.when(F.col("filled"), place)).alias("first"))
     blocks = blocks.select(
-        "file", "block", F.coalesce(F.sum("odds").over(before), F.lit(0)).alias("odds_before"),
-        F.last("last_odd", ignorenulls=True).over(before).alias("opened_before"),
+        "file", "block", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("odds_before"),
         F.min("first").over(Window.partitionBy("file")).alias("header_place"))
-    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    inside = (F.col("odds_before") + F.coalesce(F.sum("odd").over(so_far), F.lit(0))) % 2 == 1
-    # A line inside a quoted field belongs to the record of the line that opened the field.
-    opened = F.coalesce(F.last(F.when(F.col("odd") == 1, place), ignorenulls=True).over(so_far), F.col("opened_before"))
-    placed = lines.join(blocks, ["file", "block"]).select(
-        "file", "text", "odd", place.alias("place"), inside.alias("inside"),
-        F.when(inside, opened).otherwise(place).alias("start"), place.eqNullSafe(F.col("header_place")).alias("is_header"))
-    whole = placed.where("NOT inside AND odd = 0").select("file", "is_header", F.col("text").alias("record"))
+    passed = F.col("odds_before") + F.col("odds")
+    # Lines between an opening and a closing one, both included, belong to one record.
+    placed = lines.join(F.broadcast(blocks), ["file", "block"]).select(
+        "file", "text", place.alias("place"), ((passed % 2 == 1) | (F.col("odd") == 1)).alias("spread"),
+        (passed - passed % 2).alias("start"), place.eqNullSafe(F.col("header_place")).alias("is_header"))
+    whole = placed.where("NOT spread").select("file", "is_header", F.col("text").alias("record"))
     pieces = F.array_sort(F.collect_list(F.struct("place", "text")))
-    spread = placed.where("inside OR odd = 1").groupBy("file", "start").agg(
+    joined = placed.where("spread").groupBy("file", "start").agg(
         F.max("is_header").alias("is_header"), F.array_join(F.transform(pieces, lambda x: x["text"]), "\n").alias("record"))
-    return whole.unionByName(spread.drop("start")).withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(
+    return whole.unionByName(joined.drop("start")).withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(
         F.col("record").rlike(r"\S"))
 
 

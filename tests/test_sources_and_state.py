@@ -6,6 +6,7 @@ import csv
 import datetime
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from staysight.operators.validate import validate_requests
 from staysight.plans import snapshots
 from staysight.plans.sql_access import query_listings
 from staysight.plans.snapshots import SnapshotTable, upsert_scrapes
-from staysight.sources.csv import load_delivery, read_deliveries, read_listings_csv, write_listings_csv
+from staysight.sources.csv import csv_records, load_delivery, read_deliveries, read_listings_csv, write_listings_csv
 from staysight.sources.publish import publish_table
 from staysight.sources.schemas import LISTINGS_SCHEMA, REQUEST_SCHEMAS
 
@@ -159,6 +160,15 @@ def test_one_csv_file_is_read_by_many_tasks(spark, scratch, line_end):
     assert sorted((r["id"], r["name"]) for r in found) == expected
 
 
+def test_only_csv_records_that_span_lines_are_shuffled(spark, scratch):
+    write_listings_csv(listings_df(spark, [{"id": 1}, {"id": 2, "name": "two\nlines"}]), scratch)
+    assert all(name.endswith(".gz") for name in os.listdir(scratch) if name.startswith("part-"))
+    records = csv_records(spark, scratch)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"windowspecdefinition\(file#\w+, block#\w+, ", plan) and "SortMergeJoin" not in plan
+    assert records.where("NOT is_header").count() == 2
+
+
 def test_deliveries_load_in_any_order_and_again(spark, scratch):
     first = listings_df(spark, [{"id": 1}, {"id": 1}, {"id": 2}])
     write_listings_csv(first.drop("price"), f"{scratch}/csv/1")
